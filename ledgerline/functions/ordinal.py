@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.materialize import materialize
+
 _PID = "__part"
 _MID = "__mono"
 _LOCAL = "__local"
@@ -44,7 +46,9 @@ def with_ordinal(df: DataFrame, order: Sequence[Column | str], name: str,
     Rows tied on every ordering column take consecutive positions in an
     arbitrary order.
     """
-    ranged = _ranged(df, _cols(order), partitions)
+    # Both the per-partition counts and the positions read the same materialized
+    # partitions; computing them twice could place rows differently.
+    ranged = materialize(_ranged(df, _cols(order), partitions))
     # The low 33 bits of monotonically_increasing_id are the row's index in its partition.
     ranged = ranged.withColumn(_LOCAL, F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33))
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))

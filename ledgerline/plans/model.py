@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.joins import Lookup
 from ledgerline.functions.materialize import materialize
-from ledgerline.operators import analyses, executive, issues, marts, star
+from ledgerline.operators import analyses, evidence, executive, issues, marts, quality, star
 from ledgerline.operators.config import Thresholds
 from ledgerline.sources.tables import Sources, read_sources
 
@@ -138,7 +138,7 @@ class FinanceModel:
 
     @cached_property
     def monthly_pnl(self) -> DataFrame:
-        return marts.monthly_pnl(self.fm)
+        return materialize(marts.monthly_pnl(self.fm))
 
     @cached_property
     def customer_profitability_monthly(self) -> DataFrame:
@@ -162,16 +162,16 @@ class FinanceModel:
 
     @cached_property
     def regional_revenue(self) -> DataFrame:
-        return marts.regional_revenue(self.fm)
+        return materialize(marts.regional_revenue(self.fm))
 
     @cached_property
     def opportunity_coverage(self) -> DataFrame:
-        return marts.opportunity_coverage(self.fact_opportunities, self.dates.use("date_key", "period"),
-                                          self.regional_revenue)
+        return materialize(marts.opportunity_coverage(self.fact_opportunities, self.dates.use("date_key", "period"),
+                                          self.regional_revenue))
 
     @cached_property
     def department_opex(self) -> DataFrame:
-        return marts.department_opex(self.fm)
+        return materialize(marts.department_opex(self.fm))
 
     @cached_property
     def reconciliation(self) -> DataFrame:
@@ -181,39 +181,39 @@ class FinanceModel:
     # Executive marts ------------------------------------------------------
     @cached_property
     def executive_kpis(self) -> DataFrame:
-        return executive.executive_kpis(self.monthly_pnl, self.fm, self.customer_profitability_monthly,
-                                        self.opportunity_coverage)
+        return materialize(executive.executive_kpis(self.monthly_pnl, self.fm, self.customer_profitability_monthly,
+                                        self.opportunity_coverage))
 
     @cached_property
     def customer_segments(self) -> DataFrame:
-        return executive.customer_segments(self.customer_years, self.thresholds)
+        return materialize(executive.customer_segments(self.customer_years, self.thresholds))
 
     @cached_property
     def customer_concentration(self) -> DataFrame:
-        return executive.customer_concentration(self.customer_profitability_monthly)
+        return materialize(executive.customer_concentration(self.customer_profitability_monthly))
 
     @cached_property
     def margin_bridge(self) -> DataFrame:
-        return executive.margin_bridge(self.actuals, self.products.use("product_key", "product_name"),
-                                       self.customer_profitability_monthly)
+        return materialize(executive.margin_bridge(self.actuals, self.products.use("product_key", "product_name"),
+                                       self.customer_profitability_monthly))
 
     @cached_property
     def forecast_accuracy(self) -> DataFrame:
-        return executive.forecast_accuracy(self.fm, self.regional_revenue, self.department_opex)
+        return materialize(executive.forecast_accuracy(self.fm, self.regional_revenue, self.department_opex))
 
     @cached_property
     def opportunity_stage_analysis(self) -> DataFrame:
-        return executive.opportunity_stage_analysis(self.fact_opportunities, self.dates.use("date_key", "period"),
-                                                    self.regional_revenue)
+        return materialize(executive.opportunity_stage_analysis(self.fact_opportunities, self.dates.use("date_key", "period"),
+                                                    self.regional_revenue))
 
     @cached_property
     def opex_management(self) -> DataFrame:
-        return executive.opex_management(self.department_opex, self.thresholds)
+        return materialize(executive.opex_management(self.department_opex, self.thresholds))
 
     @cached_property
     def regional_scorecard(self) -> DataFrame:
-        return executive.regional_scorecard(self.customer_profitability_monthly, self.regional_revenue,
-                                            self.opportunity_coverage)
+        return materialize(executive.regional_scorecard(self.customer_profitability_monthly, self.regional_revenue,
+                                            self.opportunity_coverage))
 
     def scenario_analysis(self, baseline_year: int | None = None) -> DataFrame:
         return executive.scenario_analysis(self.monthly_pnl, self.sources.scenario_assumptions, baseline_year)
@@ -245,8 +245,8 @@ class FinanceModel:
 
     @cached_property
     def issue_register(self) -> DataFrame:
-        return issues.issue_register(self.issues_margin, self.issues_forecast, self.issues_coverage,
-                                     self.issues_opex, self.issues_customer, self.issues_concentration)
+        return materialize(issues.issue_register(self.issues_margin, self.issues_forecast, self.issues_coverage,
+                                     self.issues_opex, self.issues_customer, self.issues_concentration))
 
     # Analyses -------------------------------------------------------------
     def pnl_trend(self, start_period: str | None = None) -> DataFrame:
@@ -301,3 +301,171 @@ class FinanceModel:
         if name not in self.ANALYSES:
             raise KeyError(name)
         return getattr(self, name)()
+
+    # Quality controls -----------------------------------------------------
+    def check_row_counts(self) -> DataFrame:
+        src = self.sources
+        return quality.check_row_counts({
+            "actual_source_fact_row_count": (src.erp_transactions, self.fact_actuals),
+            "plan_source_fact_row_count": (src.epm_plan, self.fact_plan_for_marts),
+            "pipeline_source_fact_row_count": (src.sales_pipeline, self.fact_opportunities),
+            "operational_source_fact_row_count": (src.operational_kpis, self.fact_operational_kpi_for_marts),
+        })
+
+    def check_unique_keys(self) -> DataFrame:
+        return quality.check_unique_keys([
+            (self.fact_actuals, {"actual_transaction_pk_unique": "transaction_id"}),
+            (self.fact_opportunities, {"pipeline_opportunity_pk_unique": "opportunity_id"}),
+            (self.dim_customer, {"customer_dimension_pk_unique": "customer_key",
+                                 "dim_customer_id_unique": "customer_id"}),
+            (self.executive_kpis, {"executive_kpi_period_unique": "period"}),
+            (self.issue_register, {"issue_register_id_unique": "issue_id"}),
+            (self.dim_product, {"dim_product_id_unique": "product_id"}),
+            (self.dim_department, {"dim_department_name_unique": "department_name"}),
+            (self.dim_account, {"dim_account_name_unique": "account_name"}),
+            (self.fact_plan, {"fact_plan_key_unique": "plan_key"}),
+            (self.fact_operational_kpi, {"fact_operational_kpi_key_unique": "kpi_key"}),
+        ])
+
+    def check_grain(self) -> DataFrame:
+        return quality.check_grain({
+            "plan_natural_grain_unique": (self.fact_plan_for_marts, [*marts.FINANCE_KEYS, "scenario_version"]),
+            "operational_kpi_natural_grain_unique": (self.fact_operational_kpi_for_marts,
+                                                     ["date_key", "record_type", "customer_key", "department_key"]),
+            "customer_profitability_grain_unique": (self.customer_segments, ["year", "customer_id"]),
+        })
+
+    def check_required(self) -> DataFrame:
+        return quality.check_required(self.fact_actuals, self.fact_plan_for_marts, self.fact_opportunities,
+                                      self.fact_operational_kpi_for_marts)
+
+    def check_references(self) -> DataFrame:
+        from pyspark.sql import functions as F
+        ref = quality.missing_references
+        reg = self.issue_register
+        cust, prod = self.customers.use("customer_key"), self.products.use("product_key")
+        opex_entities = self.opex_management.select(
+            "period", F.concat_ws(" / ", "department_name", "account_name").alias("entity"))
+        frames = [
+            ref(self.fact_actuals, cust, [F.col("customer_key")], ["customer_key"], "actual_customer_fk"),
+            ref(self.fact_actuals, prod, [F.col("product_key")], ["product_key"], "actual_product_fk"),
+            ref(self.fact_plan_for_marts, cust, [F.col("customer_key")], ["customer_key"], "plan_customer_fk"),
+            ref(self.fact_plan_for_marts, prod, [F.col("product_key")], ["product_key"], "plan_product_fk"),
+            ref(self.fact_opportunities, cust, [F.col("customer_key")], ["customer_key"], "pipeline_customer_fk",
+                skip_null=False),
+            ref(self.fact_opportunities, prod, [F.col("product_key")], ["product_key"], "pipeline_product_fk",
+                skip_null=False),
+            ref(reg, self.dates.use("period"), [F.col("period")], ["period"], "issue_register_valid_periods",
+                skip_null=False),
+            ref(reg.filter(F.col("entity_type") == "Region"), self.customers.use("region"), [F.col("entity_name")],
+                ["region"], "issue_register_valid_regions", skip_null=False),
+            ref(reg.filter(F.col("entity_type") == "Customer"), self.customers.use("customer_name"),
+                [F.col("entity_name")], ["customer_name"], "issue_register_valid_customers", skip_null=False),
+            ref(reg.filter(F.col("entity_type") == "Department / Account"), opex_entities,
+                [F.col("period"), F.col("entity_name")], ["period", "entity"], "issue_register_valid_opex_entities",
+                skip_null=False),
+            ref(self.sources.erp_transactions, self.sources.crm_customers, [F.col("customer_id")], ["customer_id"],
+                "actual_source_customer_fk"),
+            ref(self.sources.erp_transactions, self.sources.product_catalog, [F.col("product_id")], ["product_id"],
+                "actual_source_product_fk"),
+        ]
+        return quality.union_all(frames)
+
+    def check_domains(self) -> DataFrame:
+        return quality.check_domains(self.fact_plan_for_marts, self.fact_opportunities,
+                                     self.fact_operational_kpi_for_marts, self.customer_concentration,
+                                     self.forecast_accuracy)
+
+    def check_totals(self) -> DataFrame:
+        return quality.check_totals(self.reconciliation, self.executive_kpis, self.monthly_pnl,
+                                    self.customer_segments, self.regional_scorecard)
+
+    def check_formulas(self) -> DataFrame:
+        return quality.check_formulas(self.executive_kpis, self.opportunity_stage_analysis,
+                                      self.scenario_analysis())
+
+    def check_expectations(self, department: str = "Engineering 0001", account: str = "Cloud Hosting") -> DataFrame:
+        marts_ = [self.executive_kpis, self.customer_segments, self.customer_concentration, self.margin_bridge,
+                  self.forecast_accuracy, self.opportunity_stage_analysis, self.opex_management,
+                  self.regional_scorecard, self.issue_register]
+        return quality.check_expectations(self.opex_management, self.scenario_analysis(), marts_,
+                                          department, account)
+
+    @cached_property
+    def quality_report(self) -> DataFrame:
+        return materialize(quality.quality_report([
+            self.check_row_counts(), self.check_unique_keys(), self.check_grain(), self.check_required(),
+            self.check_references(), self.check_domains(), self.check_totals(), self.check_formulas(),
+            self.check_expectations()]))
+
+    @cached_property
+    def trust_gate(self) -> DataFrame:
+        return quality.trust_gate(self.quality_report, self.reconciliation)
+
+    # Prioritisation and evidence ------------------------------------------
+    @cached_property
+    def score_issues(self) -> DataFrame:
+        return evidence.score_issues(self.issue_register)
+
+    def priority_issues(self, limit: int = 12) -> DataFrame:
+        if limit == 12:
+            return self._priority_default
+        return evidence.priority_issues(self.score_issues, limit)
+
+    @cached_property
+    def _priority_default(self) -> DataFrame:
+        return materialize(evidence.priority_issues(self.score_issues, 12))
+
+    @cached_property
+    def _kpi_evidence(self) -> DataFrame:
+        return evidence.kpi_evidence_ordered(self.executive_kpis)
+
+    @cached_property
+    def _issue_evidence(self) -> DataFrame:
+        return evidence.issue_evidence_ordered(self.priority_issues())
+
+    def _spotlight(self, region: str = "West") -> DataFrame:
+        return evidence.spotlight_evidence_ordered(self.executive_kpis, self.customer_segments, self.margin_bridge,
+                                                   self.opex_management, self.regional_scorecard, region)
+
+    @cached_property
+    def _scenario_evidence(self) -> DataFrame:
+        return evidence.scenario_evidence_ordered(self.executive_kpis, self.scenario_analysis())
+
+    def kpi_evidence(self) -> DataFrame:
+        return self._kpi_evidence.select(*evidence.EVIDENCE_COLUMNS)
+
+    def issue_evidence(self) -> DataFrame:
+        return self._issue_evidence.select(*evidence.EVIDENCE_COLUMNS)
+
+    def spotlight_evidence(self, region: str = "West") -> DataFrame:
+        return self._spotlight(region).select(*evidence.EVIDENCE_COLUMNS)
+
+    def scenario_evidence(self) -> DataFrame:
+        return self._scenario_evidence.select(*evidence.EVIDENCE_COLUMNS)
+
+    def _all_evidence(self, region: str = "West") -> DataFrame:
+        return (self.kpi_evidence().unionByName(self.issue_evidence())
+                .unionByName(self.spotlight_evidence(region)).unionByName(self.scenario_evidence()))
+
+    def entity_catalog(self, region: str = "West") -> DataFrame:
+        return evidence.entity_catalog(self._all_evidence(region), self.priority_issues())
+
+    def evidence_package(self, region: str = "West") -> DataFrame:
+        if region == "West":
+            return self._package_default
+        return self._package(region)
+
+    def _package(self, region: str) -> DataFrame:
+        return evidence.evidence_package(self.executive_kpis, self._kpi_evidence, self._issue_evidence,
+                                         self._spotlight(region), self._scenario_evidence, self.priority_issues(),
+                                         self.entity_catalog(region), self.trust_gate)
+
+    @cached_property
+    def _package_default(self) -> DataFrame:
+        return materialize(self._package("West"))
+
+    def management_summary(self) -> DataFrame:
+        return evidence.management_summary(self.executive_kpis, self.monthly_pnl, self.customer_segments,
+                                           self.regional_scorecard, self.opex_management, self.margin_bridge,
+                                           self.scenario_analysis(), self.issue_register)
