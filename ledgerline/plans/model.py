@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.joins import Lookup
 from ledgerline.functions.materialize import materialize
-from ledgerline.operators import analyses, evidence, executive, issues, marts, quality, star
+from ledgerline.operators import analyses, commentary, evidence, executive, issues, marts, quality, star
 from ledgerline.operators.config import Thresholds
 from ledgerline.sources.tables import Sources, read_sources
 
@@ -469,3 +469,43 @@ class FinanceModel:
         return evidence.management_summary(self.executive_kpis, self.monthly_pnl, self.customer_segments,
                                            self.regional_scorecard, self.opex_management, self.margin_bridge,
                                            self.scenario_analysis(), self.issue_register)
+
+    # Commentary -----------------------------------------------------------
+    def _documents(self) -> DataFrame:
+        if self.sources.commentary_docs is None:
+            raise ValueError("this load has no commentary documents")
+        return self.sources.commentary_docs
+
+    @cached_property
+    def validate_contract(self) -> DataFrame:
+        return materialize(commentary.validate_contract(self._documents()))
+
+    @cached_property
+    def _valid_documents(self) -> DataFrame:
+        return materialize(commentary.valid_documents(self._documents(), self.validate_contract))
+
+    @cached_property
+    def validate_references(self) -> DataFrame:
+        return commentary.validate_references(self._valid_documents, self.evidence_package())
+
+    @cached_property
+    def validate_priority(self) -> DataFrame:
+        return commentary.validate_priority(self._valid_documents, self.priority_issues())
+
+    @cached_property
+    def validate_prose(self) -> DataFrame:
+        return commentary.validate_prose(self._valid_documents)
+
+    @cached_property
+    def commentary_violations(self) -> DataFrame:
+        return commentary.all_violations(self.validate_contract, self.validate_references, self.validate_priority,
+                                         self.validate_prose)
+
+    def commentary_verdicts(self, gate: bool | None = None) -> DataFrame:
+        return commentary.commentary_verdicts(self._documents(), self.trust_gate if gate is None else gate,
+                                              self.evidence_package(), self.commentary_violations,
+                                              self.validate_contract)
+
+    def resolve_commentary(self, gate: bool | None = None) -> DataFrame:
+        return commentary.resolve_commentary(self._valid_documents, self.commentary_verdicts(gate),
+                                             self.evidence_package())
