@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.materialize import materialize
+
 # Lookups up to this many rows are shipped to every task; larger ones are
 # joined by shuffle, where adaptive execution still splits skewed keys.
 BROADCAST_MAX_ROWS = 200_000
 
 
 class Lookup:
-    """A persisted dimension that knows whether it is small enough to broadcast."""
+    """A materialized dimension that knows whether it is small enough to broadcast."""
 
     def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
-        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.df = materialize(df)
         self.rows = self.df.count()
         self.small = self.rows <= max_rows
 

@@ -20,3 +20,12 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_root(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Materialize a small aggregated layer that several plans read.
+
+    Same as ``materialize``: a checkpoint leaves no entry in the session's
+    cache, so running many queries in one session does not slow planning down.
+    """
+    return materialize(df)

@@ -190,3 +190,66 @@ def reconciliation(erp: DataFrame, plan: DataFrame, actuals: DataFrame, plan_fac
         F.max(F.when(lay == "fact", F.col("total"))).cast("decimal(28,2)").alias("fact_total"),
         F.max(F.when(lay == "mart", F.col("total"))).cast("decimal(38,2)").alias("mart_total"))
     return out
+
+
+# Reference SQL for DuckDB over the raw tables, used by the tests to check the marts above.
+
+# Company P&L per month straight from the ledger: amounts of known periods,
+# accounts and catalogued departments, summed by category.
+MONTHLY_PNL_SQL = """
+WITH cal AS (
+  SELECT strftime(m, '%Y-%m') AS period
+  FROM range(
+    make_date(CAST((SELECT substr(min(period),1,4) FROM erp_transactions) AS INT), 1, 1),
+    make_date(CAST((SELECT substr(max(period),1,4) FROM erp_transactions) AS INT), 12, 2),
+    INTERVAL 1 MONTH) t(m)
+), act AS (
+  SELECT e.period, e.account_category AS cat, e.amount
+  FROM erp_transactions e
+  JOIN cal USING (period)
+  JOIN department_catalog d ON d.department_name = e.department
+), grain_periods AS (
+  SELECT period FROM act
+  UNION
+  SELECT p.period FROM epm_plan p JOIN cal USING (period)
+  JOIN department_catalog d ON d.department_name = p.department
+  WHERE p.account IN (SELECT account FROM erp_transactions)
+)
+SELECT g.period,
+       CAST(substr(g.period,1,4) AS INT) AS year,
+       CAST(coalesce(sum(CASE WHEN cat = 'Revenue' THEN amount END), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(sum(CASE WHEN cat = 'COGS' THEN amount END), 0) AS DECIMAL(38,2)) AS cogs,
+       CAST(coalesce(sum(CASE WHEN cat IN ('Revenue','COGS') THEN amount END), 0) AS DECIMAL(38,2)) AS gross_profit,
+       CAST(coalesce(sum(CASE WHEN cat IN ('Revenue','COGS') THEN amount END), 0) AS DOUBLE)
+         / NULLIF(CAST(coalesce(sum(CASE WHEN cat = 'Revenue' THEN amount END), 0) AS DOUBLE), 0) AS gross_margin_pct,
+       CAST(coalesce(sum(CASE WHEN cat = 'OpEx' THEN amount END), 0) AS DECIMAL(38,2)) AS operating_expense,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS operating_contribution
+FROM grain_periods g LEFT JOIN act a USING (period)
+GROUP BY g.period
+"""
+
+# Source, fact and mart totals of actuals, budget and forecast.
+RECONCILIATION_SQL = """
+WITH cal AS (
+  SELECT strftime(m, '%Y-%m') AS period
+  FROM range(
+    make_date(CAST((SELECT substr(min(period),1,4) FROM erp_transactions) AS INT), 1, 1),
+    make_date(CAST((SELECT substr(max(period),1,4) FROM erp_transactions) AS INT), 12, 2),
+    INTERVAL 1 MONTH) t(m)
+), fact_a AS (
+  SELECT e.amount FROM erp_transactions e JOIN cal USING (period)
+  JOIN department_catalog d ON d.department_name = e.department
+), fact_p AS (
+  SELECT p.scenario_version, p.forecast_amount FROM epm_plan p JOIN cal USING (period)
+  JOIN department_catalog d ON d.department_name = p.department
+  JOIN (SELECT DISTINCT account FROM erp_transactions) a ON a.account = p.account
+)
+SELECT 'Actuals' AS measure, CAST((SELECT sum(amount) FROM erp_transactions) AS DECIMAL(28,2)) AS source_total,
+       CAST((SELECT sum(amount) FROM fact_a) AS DECIMAL(28,2)) AS fact_total,
+       CAST((SELECT coalesce(sum(amount), 0) FROM fact_a) AS DECIMAL(38,2)) AS mart_total
+UNION ALL
+SELECT v, CAST((SELECT sum(forecast_amount) FROM epm_plan WHERE scenario_version = v) AS DECIMAL(28,2)),
+       CAST((SELECT sum(forecast_amount) FROM fact_p WHERE scenario_version = v) AS DECIMAL(28,2)),
+       CAST((SELECT coalesce(sum(forecast_amount), 0) FROM fact_p WHERE scenario_version = v) AS DECIMAL(38,2))
+FROM (VALUES ('Budget'), ('Forecast')) t(v)
+"""

@@ -12,8 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.joins import Lookup
-from ledgerline.functions.materialize import materialize
-from ledgerline.operators import analyses, commentary, evidence, executive, issues, marts, quality, star
+from ledgerline.functions.materialize import keep, materialize
+from ledgerline.operators import analyses, commentary, evidence, executive, issues, marts, measures, quality, star
 from ledgerline.operators.config import Thresholds
 from ledgerline.sources.tables import Sources, read_sources
 
@@ -32,6 +32,49 @@ class FinanceModel:
     def from_dir(cls, spark: SparkSession, directory: str, fmt: str = "parquet", **kwargs) -> "FinanceModel":
         return cls(read_sources(spark, directory, fmt), **kwargs)
 
+    MODEL_TABLES = ("dim_date", "dim_customer", "dim_product", "dim_department", "dim_account", "fact_actuals",
+                    "fact_plan", "fact_opportunities", "fact_operational_kpi")
+
+    def model_tables(self) -> dict[str, DataFrame]:
+        """The nine star-schema tables a build publishes."""
+        return {name: getattr(self, name) for name in self.MODEL_TABLES}
+
+    @classmethod
+    def from_tables(cls, tables: dict[str, DataFrame], sources: Sources | None = None,
+                    thresholds: Thresholds | None = None) -> "FinanceModel":
+        """A model over already built star-schema tables, such as a published version.
+
+        Layers above the star schema are derived from these tables; only the
+        source-level controls and reconciliation need ``sources``.
+        """
+        from pyspark.sql import functions as F
+        model = cls.__new__(cls)
+        model.sources = sources
+        model._thresholds = thresholds if thresholds is not None or sources is not None else Thresholds()
+        model.start_period = model.end_period = None
+        d = model.__dict__
+        d["dates"] = Lookup(tables["dim_date"])
+        d["customers"] = Lookup(tables["dim_customer"])
+        d["products"] = Lookup(tables["dim_product"])
+        d["departments"] = Lookup(tables["dim_department"])
+        d["accounts"] = Lookup(tables["dim_account"])
+        d["fact_actuals"] = tables["fact_actuals"]
+        d["fact_plan"] = tables["fact_plan"]
+        d["fact_opportunities"] = tables["fact_opportunities"]
+        d["fact_operational_kpi"] = tables["fact_operational_kpi"]
+        cats = model.accounts.use("account_key", "account_category")
+        d["actuals"] = (tables["fact_actuals"].join(cats, "account_key")
+                        .join(model.dates.use("date_key", "period"), "date_key"))
+        d["fact_plan_for_marts"] = tables["fact_plan"].drop("plan_key")
+        d["fact_operational_kpi_for_marts"] = tables["fact_operational_kpi"].drop("kpi_key")
+        return model
+
+    @classmethod
+    def from_version(cls, spark: SparkSession, version_path: str, sources: Sources | None = None) -> "FinanceModel":
+        """A model over the star-schema tables written under ``version_path``."""
+        root = version_path.rstrip("/")
+        return cls.from_tables({t: spark.read.parquet(f"{root}/{t}") for t in cls.MODEL_TABLES}, sources)
+
     @property
     def spark(self) -> SparkSession:
         return self.sources.spark
@@ -138,7 +181,7 @@ class FinanceModel:
 
     @cached_property
     def monthly_pnl(self) -> DataFrame:
-        return materialize(marts.monthly_pnl(self.fm))
+        return keep(marts.monthly_pnl(self.fm))
 
     @cached_property
     def customer_profitability_monthly(self) -> DataFrame:
@@ -162,16 +205,16 @@ class FinanceModel:
 
     @cached_property
     def regional_revenue(self) -> DataFrame:
-        return materialize(marts.regional_revenue(self.fm))
+        return keep(marts.regional_revenue(self.fm))
 
     @cached_property
     def opportunity_coverage(self) -> DataFrame:
-        return materialize(marts.opportunity_coverage(self.fact_opportunities, self.dates.use("date_key", "period"),
+        return keep(marts.opportunity_coverage(self.fact_opportunities, self.dates.use("date_key", "period"),
                                           self.regional_revenue))
 
     @cached_property
     def department_opex(self) -> DataFrame:
-        return materialize(marts.department_opex(self.fm))
+        return keep(marts.department_opex(self.fm))
 
     @cached_property
     def reconciliation(self) -> DataFrame:
@@ -181,38 +224,38 @@ class FinanceModel:
     # Executive marts ------------------------------------------------------
     @cached_property
     def executive_kpis(self) -> DataFrame:
-        return materialize(executive.executive_kpis(self.monthly_pnl, self.fm, self.customer_profitability_monthly,
+        return keep(executive.executive_kpis(self.monthly_pnl, self.fm, self.customer_profitability_monthly,
                                         self.opportunity_coverage))
 
     @cached_property
     def customer_segments(self) -> DataFrame:
-        return materialize(executive.customer_segments(self.customer_years, self.thresholds))
+        return keep(executive.customer_segments(self.customer_years, self.thresholds))
 
     @cached_property
     def customer_concentration(self) -> DataFrame:
-        return materialize(executive.customer_concentration(self.customer_profitability_monthly))
+        return keep(executive.customer_concentration(self.customer_profitability_monthly))
 
     @cached_property
     def margin_bridge(self) -> DataFrame:
-        return materialize(executive.margin_bridge(self.actuals, self.products.use("product_key", "product_name"),
+        return keep(executive.margin_bridge(self.actuals, self.products.use("product_key", "product_name"),
                                        self.customer_profitability_monthly))
 
     @cached_property
     def forecast_accuracy(self) -> DataFrame:
-        return materialize(executive.forecast_accuracy(self.fm, self.regional_revenue, self.department_opex))
+        return keep(executive.forecast_accuracy(self.fm, self.regional_revenue, self.department_opex))
 
     @cached_property
     def opportunity_stage_analysis(self) -> DataFrame:
-        return materialize(executive.opportunity_stage_analysis(self.fact_opportunities, self.dates.use("date_key", "period"),
+        return keep(executive.opportunity_stage_analysis(self.fact_opportunities, self.dates.use("date_key", "period"),
                                                     self.regional_revenue))
 
     @cached_property
     def opex_management(self) -> DataFrame:
-        return materialize(executive.opex_management(self.department_opex, self.thresholds))
+        return keep(executive.opex_management(self.department_opex, self.thresholds))
 
     @cached_property
     def regional_scorecard(self) -> DataFrame:
-        return materialize(executive.regional_scorecard(self.customer_profitability_monthly, self.regional_revenue,
+        return keep(executive.regional_scorecard(self.customer_profitability_monthly, self.regional_revenue,
                                             self.opportunity_coverage))
 
     def scenario_analysis(self, baseline_year: int | None = None) -> DataFrame:
@@ -414,7 +457,7 @@ class FinanceModel:
 
     @cached_property
     def _priority_default(self) -> DataFrame:
-        return materialize(evidence.priority_issues(self.score_issues, 12))
+        return keep(evidence.priority_issues(self.score_issues, 12))
 
     @cached_property
     def _kpi_evidence(self) -> DataFrame:
@@ -478,11 +521,11 @@ class FinanceModel:
 
     @cached_property
     def validate_contract(self) -> DataFrame:
-        return materialize(commentary.validate_contract(self._documents()))
+        return keep(commentary.validate_contract(self._documents()))
 
     @cached_property
     def _valid_documents(self) -> DataFrame:
-        return materialize(commentary.valid_documents(self._documents(), self.validate_contract))
+        return keep(commentary.valid_documents(self._documents(), self.validate_contract))
 
     @cached_property
     def validate_references(self) -> DataFrame:
@@ -509,3 +552,42 @@ class FinanceModel:
     def resolve_commentary(self, gate: bool | None = None) -> DataFrame:
         return commentary.resolve_commentary(self._valid_documents, self.commentary_verdicts(gate),
                                              self.evidence_package())
+
+    # Measures at any grain ------------------------------------------------
+    @cached_property
+    def star(self) -> DataFrame:
+        """The finance grain with every dimension attribute, for measures at any grain."""
+        from pyspark.sql import functions as F
+        dates = self.dates.use("date_key", "month_start", "quarter", "month_number", "month_name", "fiscal_year")
+        extra_customer = self.customers.use("customer_key", "industry", "account_owner", "status")
+        return (self.fm.join(dates, "date_key")
+                .join(self.departments.use("department_key", "functional_group"), "department_key")
+                .join(extra_customer, "customer_key", "left")
+                .join(self.products.use("product_key", "revenue_stream"), "product_key", "left"))
+
+    def opportunity_star(self, date_role: str = "close") -> DataFrame:
+        """Opportunities with calendar, customer and product attributes under the chosen month role."""
+        if date_role not in ("close", "created"):
+            raise ValueError("date_role must be 'close' or 'created'")
+        key = "expected_close_date_key" if date_role == "close" else "created_date_key"
+        from pyspark.sql import functions as F
+        dates = self.dates.use(F.col("date_key").alias(key), "period", "year", "month_start", "quarter",
+                               "month_number", "month_name", "fiscal_year")
+        customers = self.customers.use("customer_key", "customer_id", "customer_name", "segment", "industry",
+                                       "account_owner", "status")
+        products = self.products.use("product_key", "product_id", "product_name", "revenue_stream")
+        return (self.fact_opportunities.join(dates, key).join(customers, "customer_key")
+                .join(products, "product_key"))
+
+    def financial_measures(self, by: list[str] | None = None, where=None) -> DataFrame:
+        return measures.financial_measures(self.star, by or ["year", "region"], where)
+
+    def prior_year_measures(self, by: list[str] | None = None, where=None) -> DataFrame:
+        return measures.prior_year_measures(self.star, by or ["period", "region"], where)
+
+    def opportunity_measures(self, by: list[str] | None = None, where=None, date_role: str = "close") -> DataFrame:
+        return measures.opportunity_measures(self.opportunity_star(date_role), self.star, by or ["period", "region"],
+                                             where)
+
+    def top_customer_share(self, by: list[str] | None = None, where=None, n: int = 10) -> DataFrame:
+        return measures.top_customer_share(self.star, by or ["year"], where, n)
