@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerline.functions.materialize import materialize
+from ledgerline.session import checkpoint_root
 
 # Lookups up to this many rows are shipped to every task; larger ones are
 # joined by shuffle, where adaptive execution still splits skewed keys.
@@ -16,8 +17,14 @@ class Lookup:
     """A materialized dimension that knows whether it is small enough to broadcast."""
 
     def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
-        self.df = materialize(df)
-        self.rows = self.df.count()
+        if checkpoint_root(df.sparkSession):
+            # The row count is observed by the checkpoint's own job.
+            obs = Observation("lookup_rows")
+            self.df = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+            self.rows = int(obs.get["rows"])
+        else:
+            self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self.rows = self.df.count()
         self.small = self.rows <= max_rows
 
     def use(self, *cols: Column | str) -> DataFrame:
