@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_root
+from ledgerline.functions.materialize import materialize_counted
 
 # Lookups up to this many rows are shipped to every task; larger ones are
 # joined by shuffle, where adaptive execution still splits skewed keys.
@@ -16,15 +15,12 @@ BROADCAST_MAX_ROWS = 200_000
 class Lookup:
     """A materialized dimension that knows whether it is small enough to broadcast."""
 
-    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS):
-        if checkpoint_root(df.sparkSession):
-            # The row count is observed by the checkpoint's own job.
-            obs = Observation("lookup_rows")
-            self.df = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
-            self.rows = int(obs.get["rows"])
+    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None):
+        """``rows`` given means ``df`` is already a cheap plan over materialized data of that size."""
+        if rows is None:
+            self.df, self.rows = materialize_counted(df)
         else:
-            self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self.rows = self.df.count()
+            self.df, self.rows = df, rows
         self.small = self.rows <= max_rows
 
     def use(self, *cols: Column | str) -> DataFrame:

@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a layer that many plans share, once.
+def _layer_path(df: DataFrame) -> str | None:
+    root = checkpoint_root(df.sparkSession)
+    if not root:
+        return None
+    return f"{root.rstrip('/')}/ledgerline-layers/{uuid.uuid4().hex}"
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a layer that many plans share once, and count its rows in the same job.
 
     With a checkpoint folder configured on the session (the cluster's shared
-    storage), the layer is checkpointed there, which cuts its lineage and
-    survives lost executors.  Without one it is persisted to memory and local
-    disk; lost blocks are then recomputed from lineage.  Either way later plans
-    see the layer as a leaf, which keeps planning cheap.
+    storage), the layer is written there as a Parquet table and read back.
+    That cuts its lineage, survives lost executors, and gives later plans a
+    columnar leaf with column pruning, filter pushdown and size statistics.
+    Without one it is persisted to memory and local disk; lost blocks are then
+    recomputed from lineage.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = _layer_path(df)
+    if path is None:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        return kept, kept.count()
+    obs = Observation("layer_rows")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Materialize a small aggregated layer that several plans read.
-
-    Same as ``materialize``: a checkpoint leaves no entry in the session's
-    cache, so running many queries in one session does not slow planning down.
-    """
-    return materialize(df)
+def materialize(df: DataFrame) -> DataFrame:
+    """``materialize_counted`` without the count."""
+    return materialize_counted(df)[0]

@@ -75,9 +75,9 @@ def customer_revenue_growth(years: DataFrame) -> DataFrame:
                     "revenue_growth", "revenue_growth_pct"))
 
 
-def customer_profit_ranking(years: DataFrame) -> DataFrame:
+def customer_profit_ranking(years: DataFrame, small: bool = False) -> DataFrame:
     """Annual customer profitability (``customer_years``) with a dense gross-profit rank in the year."""
-    years = with_dense_rank(years, ["year"], "gross_profit", "gross_profit_rank")
+    years = with_dense_rank(years, ["year"], "gross_profit", "gross_profit_rank", small=small)
     return (years.orderBy("year", "gross_profit_rank", "customer_id")
             .select("year", "customer_id", "customer_name", "segment", "region", "revenue", "cogs", "gross_profit",
                     "gross_margin_pct", "support_tickets", "implementation_hours",
@@ -153,15 +153,15 @@ def opex_variance_ranking(opex: DataFrame) -> DataFrame:
     ).orderBy("period", "unfavorable_variance_rank", "department_name", "account_name")
 
 
-def customer_pareto(years: DataFrame) -> DataFrame:
+def customer_pareto(years: DataFrame, small: bool = False) -> DataFrame:
     """Annual revenue rank, share and cumulative share per customer (``customer_years``).
 
     The running total is summed in decimal and divided once by the year total.
     """
     years = years.select("year", "customer_id", "customer_name", "revenue")
     totals = years.groupBy("year").agg(F.sum("revenue").alias("__total"))
-    years = with_dense_rank(years, ["year"], "revenue", "revenue_rank")
-    years = with_running_sum(years, ["year"], "revenue", ["customer_id"], "__running")
+    years = with_dense_rank(years, ["year"], "revenue", "revenue_rank", small=small)
+    years = with_running_sum(years, ["year"], "revenue", ["customer_id"], "__running", small=small)
     out = years.join(F.broadcast(totals), "year")
     return (out.select("year", "customer_id", "customer_name", "revenue",
                        F.col("revenue_rank").cast("long").alias("revenue_rank"),
@@ -170,7 +170,8 @@ def customer_pareto(years: DataFrame) -> DataFrame:
             .orderBy("year", "revenue_rank", "customer_id"))
 
 
-def profitability_movers(years: DataFrame, pnl: DataFrame, year: int | None = None) -> DataFrame:
+def profitability_movers(years: DataFrame, pnl: DataFrame, year: int | None = None,
+                         small: bool = False) -> DataFrame:
     """Customers present in a year and the calendar year before, ranked by profit change.
 
     The default year is the latest with twelve months in the P&L.
@@ -191,8 +192,8 @@ def profitability_movers(years: DataFrame, pnl: DataFrame, year: int | None = No
     both = (both.withColumn("gross_profit_change",
                             (F.col("current_year_gross_profit") - F.col("prior_year_gross_profit")).cast("decimal(38,2)"))
             .withColumn("margin_change", F.col("current_year_margin_pct") - F.col("prior_year_margin_pct")))
-    both = with_dense_rank(both, [], "gross_profit_change", "improvement_rank", descending=True)
-    both = with_dense_rank(both, [], "gross_profit_change", "deterioration_rank", descending=False)
+    both = with_dense_rank(both, [], "gross_profit_change", "improvement_rank", descending=True, small=small)
+    both = with_dense_rank(both, [], "gross_profit_change", "deterioration_rank", descending=False, small=small)
     return (both.orderBy(F.col("gross_profit_change").desc_nulls_last(), "customer_id")
             .select("customer_id", "customer_name", "prior_year_gross_profit", "current_year_gross_profit",
                     "gross_profit_change", "prior_year_margin_pct", "current_year_margin_pct", "margin_change",

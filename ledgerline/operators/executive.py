@@ -80,7 +80,7 @@ def customer_years(cpm: DataFrame) -> DataFrame:
     ).withColumn("gross_margin_pct", div("gross_profit", "revenue"))
 
 
-def customer_segments(years: DataFrame, cfg: Thresholds) -> DataFrame:
+def customer_segments(years: DataFrame, cfg: Thresholds, small: bool = False) -> DataFrame:
     """Annual customer profitability (``customer_years``) with ranks, growth, margin trend and segment."""
     prior = Window.partitionBy("customer_id").orderBy("year")
     years = (years.withColumn("prior_year_revenue", F.lag("revenue").over(prior))
@@ -90,8 +90,8 @@ def customer_segments(years: DataFrame, cfg: Thresholds) -> DataFrame:
                                        F.sum("gross_profit").alias("__year_gp"),
                                        F.count(F.lit(1)).alias("customer_count"))
     years = years.join(F.broadcast(totals), "year")
-    years = with_dense_rank(years, ["year"], "revenue", "revenue_rank")
-    years = with_dense_rank(years, ["year"], "gross_profit", "gross_profit_rank")
+    years = with_dense_rank(years, ["year"], "revenue", "revenue_rank", small=small)
+    years = with_dense_rank(years, ["year"], "gross_profit", "gross_profit_rank", small=small)
     change = bps_change("gross_margin_pct", "prior_year_gross_margin_pct")
     years = (years.withColumn("revenue_concentration_pct", div("revenue", "__year_rev"))
              .withColumn("company_gross_margin_pct", div("__year_gp", "__year_rev"))

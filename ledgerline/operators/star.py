@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import Lookup
-from ledgerline.functions.ordinal import with_ordinal
+from ledgerline.functions.joins import BROADCAST_MAX_ROWS, Lookup
+from ledgerline.functions.ordinal import SINGLE_TASK_MAX_ROWS, with_checked_ordinal
 
 DIM_DATE_COLUMNS = ["date_key", "period", "month_start", "year", "quarter", "month_number",
                     "month_name", "fiscal_year"]
@@ -51,27 +51,53 @@ def dim_date(erp: DataFrame, start_period: str | None = None, end_period: str |
     )
 
 
-def dim_customer(crm: DataFrame) -> DataFrame:
+def _keyed_lookup(df: DataFrame, order: list, key: str, columns: list[str]) -> Lookup:
+    """Number ``df`` in ``order`` into ``key`` and wrap it as a size-checked lookup."""
+    keyed, rows, pending = with_checked_ordinal(df, order, key, BROADCAST_MAX_ROWS)
+    keyed = keyed.withColumn(key, F.col(key).cast("int")).select(*columns)
+    return Lookup(keyed) if pending else Lookup(keyed, rows=rows)
+
+
+def customer_lookup(crm: DataFrame) -> Lookup:
     """Customer master with a dense key in customer ID order."""
-    keyed = with_ordinal(crm, ["customer_id"], "customer_key")
-    return keyed.withColumn("customer_key", F.col("customer_key").cast("int")).select(*DIM_CUSTOMER_COLUMNS)
+    return _keyed_lookup(crm, ["customer_id"], "customer_key", DIM_CUSTOMER_COLUMNS)
 
 
-def dim_product(products: DataFrame) -> DataFrame:
+def dim_customer(crm: DataFrame) -> DataFrame:
+    return customer_lookup(crm).df
+
+
+def product_lookup(products: DataFrame) -> Lookup:
     """Product catalogue with a surrogate key in product ID order."""
-    keyed = with_ordinal(products, ["product_id"], "product_key")
-    return keyed.select(F.col("product_key").cast("int").alias("product_key"),
-                        "product_id", "product_name", "revenue_stream")
+    return _keyed_lookup(products, ["product_id"], "product_key",
+                         ["product_key", "product_id", "product_name", "revenue_stream"])
 
 
-def dim_department(departments: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame) -> DataFrame:
+    return product_lookup(products).df
+
+
+def department_lookup(departments: DataFrame) -> Lookup:
     """Cost-centre catalogue with a surrogate key in name order."""
-    keyed = with_ordinal(departments, ["department_name"], "department_key")
-    return keyed.select(F.col("department_key").cast("int").alias("department_key"),
-                        "department_name", "functional_group")
+    return _keyed_lookup(departments, ["department_name"], "department_key",
+                         ["department_key", "department_name", "functional_group"])
 
 
-def dim_account(erp: DataFrame) -> DataFrame:
+def dim_department(departments: DataFrame) -> DataFrame:
+    return department_lookup(departments).df
+
+
+def statement_line(category: F.Column) -> F.Column:
+    """Revenue, Cost of Revenue, or Operating Expense for any other category."""
+    return (F.when(category == "Revenue", "Revenue").when(category == "COGS", "Cost of Revenue")
+            .otherwise("Operating Expense"))
+
+
+def display_order(category: F.Column) -> F.Column:
+    return F.when(category == "Revenue", 1).when(category == "COGS", 2).otherwise(3).cast("int")
+
+
+def account_lookup(erp: DataFrame) -> Lookup:
     """Chart of accounts: the ledger's distinct (account, category) pairs.
 
     Revenue lines come first, then cost of revenue, then every other category
@@ -79,15 +105,15 @@ def dim_account(erp: DataFrame) -> DataFrame:
     """
     pairs = erp.select(F.col("account").alias("account_name"), "account_category").distinct()
     cat = F.col("account_category")
-    pairs = pairs.select(
-        "account_name", "account_category",
-        F.when(cat == "Revenue", "Revenue").when(cat == "COGS", "Cost of Revenue")
-        .otherwise("Operating Expense").alias("financial_statement_line"),
-        F.when(cat == "Revenue", 1).when(cat == "COGS", 2).otherwise(3).cast("int").alias("display_order"),
-    )
-    keyed = with_ordinal(pairs, ["display_order", "account_name", "account_category"], "account_key")
-    return keyed.select(F.col("account_key").cast("int").alias("account_key"), "account_name",
-                        "account_category", "financial_statement_line", "display_order")
+    pairs = pairs.select("account_name", "account_category", statement_line(cat).alias("financial_statement_line"),
+                         display_order(cat).alias("display_order"))
+    return _keyed_lookup(pairs, ["display_order", "account_name", "account_category"], "account_key",
+                         ["account_key", "account_name", "account_category", "financial_statement_line",
+                          "display_order"])
+
+
+def dim_account(erp: DataFrame) -> DataFrame:
+    return account_lookup(erp).df
 
 
 class Lookups:
@@ -100,7 +126,8 @@ class Lookups:
         self.product = products.use("product_id", "product_key")
         self.department = departments.use(F.col("department_name").alias("department"), "department_key")
         self.account = accounts.use(F.col("account_name").alias("account"), "account_category", "account_key")
-        self.account_by_name = accounts.use(F.col("account_name").alias("account"), "account_key")
+        self.account_by_name = accounts.use(F.col("account_name").alias("account"), "account_key",
+                                            "account_category")
 
 
 def fact_actuals_enriched(erp: DataFrame, lk: Lookups) -> DataFrame:
@@ -126,7 +153,7 @@ def fact_plan(plan: DataFrame, lk: Lookups) -> DataFrame:
                 .join(lk.product, "product_id", "left"))
     order = ["scenario_version", "period", "account", "department",
              F.coalesce(F.col("customer_id"), F.lit("")), F.coalesce(F.col("product_id"), F.lit(""))]
-    keyed = with_ordinal(resolved, order, "plan_key")
+    keyed, _, _ = with_checked_ordinal(resolved, order, "plan_key", SINGLE_TASK_MAX_ROWS)
     return keyed.select("plan_key", "date_key", "account_key", "department_key", "customer_key", "product_key",
                         "scenario_version", F.col("forecast_amount").alias("plan_amount"))
 
@@ -153,5 +180,5 @@ def fact_operational_kpi(kpis: DataFrame, lk: Lookups) -> DataFrame:
                 .join(departments, "department", "left"))
     order = ["period", "record_type", F.coalesce(F.col("customer_id"), F.lit("")),
              F.coalesce(F.col("department"), F.lit(""))]
-    keyed = with_ordinal(resolved, order, "kpi_key")
+    keyed, _, _ = with_checked_ordinal(resolved, order, "kpi_key", SINGLE_TASK_MAX_ROWS)
     return keyed.select(*FACT_KPI_COLUMNS)

@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.joins import Lookup
-from ledgerline.functions.materialize import keep, materialize
+from ledgerline.functions.materialize import materialize, materialize_counted
+from ledgerline.functions.ordinal import SINGLE_TASK_MAX_ROWS
 from ledgerline.operators import analyses, commentary, evidence, executive, issues, marts, measures, quality, star
 from ledgerline.operators.config import Thresholds
 from ledgerline.sources.tables import Sources, read_sources
@@ -62,10 +63,15 @@ class FinanceModel:
         d["fact_plan"] = tables["fact_plan"]
         d["fact_opportunities"] = tables["fact_opportunities"]
         d["fact_operational_kpi"] = tables["fact_operational_kpi"]
-        cats = model.accounts.use("account_key", "account_category")
-        d["actuals"] = (tables["fact_actuals"].join(cats, "account_key")
-                        .join(model.dates.use("date_key", "period"), "date_key"))
-        d["fact_plan_for_marts"] = tables["fact_plan"].drop("plan_key")
+        names = [model.accounts.use("account_key", F.col("account_name").alias("account"), "account_category"),
+                 model.dates.use("date_key", "period"),
+                 model.departments.use("department_key", F.col("department_name").alias("department"))]
+        actuals, plan = tables["fact_actuals"], tables["fact_plan"].drop("plan_key")
+        for lk in names:
+            key = lk.columns[0]
+            actuals, plan = actuals.join(lk, key), plan.join(lk, key)
+        d["actuals"] = actuals
+        d["fact_plan_for_marts"] = plan
         d["fact_operational_kpi_for_marts"] = tables["fact_operational_kpi"].drop("kpi_key")
         return model
 
@@ -92,19 +98,19 @@ class FinanceModel:
 
     @cached_property
     def customers(self) -> Lookup:
-        return Lookup(star.dim_customer(self.sources.crm_customers))
+        return star.customer_lookup(self.sources.crm_customers)
 
     @cached_property
     def products(self) -> Lookup:
-        return Lookup(star.dim_product(self.sources.product_catalog))
+        return star.product_lookup(self.sources.product_catalog)
 
     @cached_property
     def departments(self) -> Lookup:
-        return Lookup(star.dim_department(self.sources.department_catalog))
+        return star.department_lookup(self.sources.department_catalog)
 
     @cached_property
     def accounts(self) -> Lookup:
-        return Lookup(star.dim_account(self.sources.erp_transactions))
+        return star.account_lookup(self.sources.erp_transactions)
 
     @property
     def dim_date(self) -> DataFrame:
@@ -158,8 +164,6 @@ class FinanceModel:
         d = self
         return materialize(marts.finance_monthly_enriched(
             d.actuals, d.fact_plan_for_marts,
-            d.dates.use("date_key", "period", "year"),
-            d.accounts.use(), d.departments.use("department_key", "department_name"),
             d.customers.use("customer_key", "customer_id", "customer_name", "segment", "region"),
             d.products.use("product_key", "product_id", "product_name")))
 
@@ -173,7 +177,7 @@ class FinanceModel:
                 .join(lk.department, "department")
                 .join(lk.customer, "customer_id", "left")
                 .join(lk.product, "product_id", "left")
-                .select(*marts.FINANCE_KEYS, "scenario_version", F.col("forecast_amount").alias("plan_amount")))
+                .select(*marts.GRAIN_COLUMNS, "scenario_version", F.col("forecast_amount").alias("plan_amount")))
 
     @cached_property
     def finance_monthly(self) -> DataFrame:
@@ -181,7 +185,7 @@ class FinanceModel:
 
     @cached_property
     def monthly_pnl(self) -> DataFrame:
-        return keep(marts.monthly_pnl(self.fm))
+        return marts.monthly_pnl(self.fm)
 
     @cached_property
     def customer_profitability_monthly(self) -> DataFrame:
@@ -191,9 +195,18 @@ class FinanceModel:
             self.customers.use("customer_key", "customer_id", "customer_name", "segment", "region")))
 
     @cached_property
+    def _customer_years_counted(self) -> tuple[DataFrame, int]:
+        return materialize_counted(executive.customer_years(self.customer_profitability_monthly))
+
+    @property
     def customer_years(self) -> DataFrame:
         """Customer profitability per year, the input of every annual customer ranking."""
-        return materialize(executive.customer_years(self.customer_profitability_monthly))
+        return self._customer_years_counted[0]
+
+    @property
+    def customer_years_small(self) -> bool:
+        """Whether the annual customer table is small enough to rank with plain windows."""
+        return self._customer_years_counted[1] <= SINGLE_TASK_MAX_ROWS
 
     @cached_property
     def fact_operational_kpi_for_marts(self) -> DataFrame:
@@ -205,16 +218,16 @@ class FinanceModel:
 
     @cached_property
     def regional_revenue(self) -> DataFrame:
-        return keep(marts.regional_revenue(self.fm))
+        return marts.regional_revenue(self.fm)
 
     @cached_property
     def opportunity_coverage(self) -> DataFrame:
-        return keep(marts.opportunity_coverage(self.fact_opportunities, self.dates.use("date_key", "period"),
-                                          self.regional_revenue))
+        return marts.opportunity_coverage(self.fact_opportunities, self.dates.use("date_key", "period"),
+                                          self.regional_revenue)
 
     @cached_property
     def department_opex(self) -> DataFrame:
-        return keep(marts.department_opex(self.fm))
+        return marts.department_opex(self.fm)
 
     @cached_property
     def reconciliation(self) -> DataFrame:
@@ -224,38 +237,39 @@ class FinanceModel:
     # Executive marts ------------------------------------------------------
     @cached_property
     def executive_kpis(self) -> DataFrame:
-        return keep(executive.executive_kpis(self.monthly_pnl, self.fm, self.customer_profitability_monthly,
+        return materialize(executive.executive_kpis(self.monthly_pnl, self.fm, self.customer_profitability_monthly,
                                         self.opportunity_coverage))
 
     @cached_property
     def customer_segments(self) -> DataFrame:
-        return keep(executive.customer_segments(self.customer_years, self.thresholds))
+        return materialize(executive.customer_segments(self.customer_years, self.thresholds,
+                                                       self.customer_years_small))
 
     @cached_property
     def customer_concentration(self) -> DataFrame:
-        return keep(executive.customer_concentration(self.customer_profitability_monthly))
+        return materialize(executive.customer_concentration(self.customer_profitability_monthly))
 
     @cached_property
     def margin_bridge(self) -> DataFrame:
-        return keep(executive.margin_bridge(self.actuals, self.products.use("product_key", "product_name"),
+        return materialize(executive.margin_bridge(self.actuals, self.products.use("product_key", "product_name"),
                                        self.customer_profitability_monthly))
 
     @cached_property
     def forecast_accuracy(self) -> DataFrame:
-        return keep(executive.forecast_accuracy(self.fm, self.regional_revenue, self.department_opex))
+        return materialize(executive.forecast_accuracy(self.fm, self.regional_revenue, self.department_opex))
 
     @cached_property
     def opportunity_stage_analysis(self) -> DataFrame:
-        return keep(executive.opportunity_stage_analysis(self.fact_opportunities, self.dates.use("date_key", "period"),
+        return materialize(executive.opportunity_stage_analysis(self.fact_opportunities, self.dates.use("date_key", "period"),
                                                     self.regional_revenue))
 
     @cached_property
     def opex_management(self) -> DataFrame:
-        return keep(executive.opex_management(self.department_opex, self.thresholds))
+        return materialize(executive.opex_management(self.department_opex, self.thresholds))
 
     @cached_property
     def regional_scorecard(self) -> DataFrame:
-        return keep(executive.regional_scorecard(self.customer_profitability_monthly, self.regional_revenue,
+        return materialize(executive.regional_scorecard(self.customer_profitability_monthly, self.regional_revenue,
                                             self.opportunity_coverage))
 
     def scenario_analysis(self, baseline_year: int | None = None) -> DataFrame:
@@ -305,7 +319,7 @@ class FinanceModel:
         return analyses.customer_revenue_growth(self.customer_years)
 
     def customer_profit_ranking(self) -> DataFrame:
-        return analyses.customer_profit_ranking(self.customer_years)
+        return analyses.customer_profit_ranking(self.customer_years, self.customer_years_small)
 
     def customer_margin_trend(self) -> DataFrame:
         return analyses.customer_margin_trend(self.customer_profitability_monthly)
@@ -327,10 +341,10 @@ class FinanceModel:
         return analyses.opex_variance_ranking(self.department_opex)
 
     def customer_pareto(self) -> DataFrame:
-        return analyses.customer_pareto(self.customer_years)
+        return analyses.customer_pareto(self.customer_years, self.customer_years_small)
 
     def profitability_movers(self, year: int | None = None) -> DataFrame:
-        return analyses.profitability_movers(self.customer_years, self.monthly_pnl, year)
+        return analyses.profitability_movers(self.customer_years, self.monthly_pnl, year, self.customer_years_small)
 
     def operational_drivers(self) -> DataFrame:
         return analyses.operational_drivers(self.customer_years)
@@ -457,7 +471,7 @@ class FinanceModel:
 
     @cached_property
     def _priority_default(self) -> DataFrame:
-        return keep(evidence.priority_issues(self.score_issues, 12))
+        return materialize(evidence.priority_issues(self.score_issues, 12))
 
     @cached_property
     def _kpi_evidence(self) -> DataFrame:
@@ -521,11 +535,11 @@ class FinanceModel:
 
     @cached_property
     def validate_contract(self) -> DataFrame:
-        return keep(commentary.validate_contract(self._documents()))
+        return materialize(commentary.validate_contract(self._documents()))
 
     @cached_property
     def _valid_documents(self) -> DataFrame:
-        return keep(commentary.valid_documents(self._documents(), self.validate_contract))
+        return materialize(commentary.valid_documents(self._documents(), self.validate_contract))
 
     @cached_property
     def validate_references(self) -> DataFrame:
