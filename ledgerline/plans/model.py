@@ -83,7 +83,9 @@ class FinanceModel:
 
     @property
     def spark(self) -> SparkSession:
-        return self.sources.spark
+        if self.sources is not None:
+            return self.sources.spark
+        return self.dim_date.sparkSession
 
     @cached_property
     def thresholds(self) -> Thresholds:
