@@ -182,3 +182,38 @@ def fact_operational_kpi(kpis: DataFrame, lk: Lookups) -> DataFrame:
              F.coalesce(F.col("department"), F.lit(""))]
     keyed, _, _ = with_checked_ordinal(resolved, order, "kpi_key", SINGLE_TASK_MAX_ROWS)
     return keyed.select(*FACT_KPI_COLUMNS)
+
+
+# Reference SQL for DuckDB over the raw tables, used by the tests to check the dimensions above.
+
+# Month calendar from January of the first ledger year to December of the last.
+DIM_DATE_SQL = """
+SELECT CAST(year(m) * 100 + month(m) AS INT) AS date_key,
+       strftime(m, '%Y-%m') AS period,
+       CAST(m AS DATE) AS month_start,
+       CAST(year(m) AS INT) AS year,
+       CAST(quarter(m) AS INT) AS quarter,
+       CAST(month(m) AS INT) AS month_number,
+       strftime(m, '%B') AS month_name,
+       'FY' || CAST(year(m) AS VARCHAR) AS fiscal_year
+FROM range(
+  make_date(CAST((SELECT substr(min(period), 1, 4) FROM erp_transactions) AS INT), 1, 1),
+  make_date(CAST((SELECT substr(max(period), 1, 4) FROM erp_transactions) AS INT), 12, 2),
+  INTERVAL 1 MONTH) t(m)
+"""
+
+# Chart of accounts: distinct ledger (account, category) pairs keyed in (display order, name) order.
+DIM_ACCOUNT_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT account AS account_name, account_category FROM erp_transactions
+), ranked AS (
+  SELECT *, CASE account_category WHEN 'Revenue' THEN 1 WHEN 'COGS' THEN 2 ELSE 3 END AS display_order
+  FROM pairs
+)
+SELECT CAST(row_number() OVER (ORDER BY display_order, account_name, account_category) AS INT) AS account_key,
+       account_name, account_category,
+       CASE display_order WHEN 1 THEN 'Revenue' WHEN 2 THEN 'Cost of Revenue' ELSE 'Operating Expense' END
+         AS financial_statement_line,
+       CAST(display_order AS INT) AS display_order
+FROM ranked
+"""

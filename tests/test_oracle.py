@@ -40,3 +40,12 @@ def test_reconciliation_matches_sql(setup):
     assert set(got) == {"Actuals", "Budget", "Forecast"}
     for m, row in got.items():
         assert (row.source_total, row.fact_total, row.mart_total) == tuple(expected[m][1:4])
+
+
+def test_dimensions_match_sql(setup):
+    from ledgerline.operators.star import DIM_ACCOUNT_SQL, DIM_DATE_SQL
+    model, con = setup
+    for df, sql in ((model.dim_date, DIM_DATE_SQL), (model.dim_account, DIM_ACCOUNT_SQL)):
+        got = sorted(tuple(r) for r in df.collect())
+        want = sorted(tuple(r) for r in con.execute(sql).fetchall())
+        assert got == want
