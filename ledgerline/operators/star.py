@@ -8,7 +8,7 @@ where adaptive execution splits the hot customers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.joins import BROADCAST_MAX_ROWS, Lookup
@@ -117,27 +117,41 @@ def dim_account(erp: DataFrame) -> DataFrame:
 
 
 class Lookups:
-    """Key lookups for the facts, built from the checked dimensions."""
+    """Key resolution for the facts against the checked dimensions."""
 
     def __init__(self, dates: Lookup, customers: Lookup, products: Lookup, departments: Lookup,
                  accounts: Lookup):
-        self.period = dates.use("period", "date_key")
-        self.customer = customers.use("customer_id", "customer_key")
-        self.product = products.use("product_id", "product_key")
-        self.department = departments.use(F.col("department_name").alias("department"), "department_key")
-        self.account = accounts.use(F.col("account_name").alias("account"), "account_category", "account_key")
-        self.account_by_name = accounts.use(F.col("account_name").alias("account"), "account_key",
-                                            "account_category")
+        self.dates, self.customers, self.products = dates, customers, products
+        self.departments, self.accounts = departments, accounts
+
+    def period(self, df: DataFrame, col: Column | str = "period", out: str = "date_key") -> DataFrame:
+        return self.dates.resolve(df, [(col, "period")], "date_key", out)
+
+    def account(self, df: DataFrame) -> DataFrame:
+        return self.accounts.resolve(df, [("account", "account_name"), ("account_category", "account_category")],
+                                     "account_key", "account_key")
+
+    def account_by_name(self, df: DataFrame) -> DataFrame:
+        """Plan rows name only the account; the category comes from the chart of accounts."""
+        keyed = self.accounts.resolve(df, [("account", "account_name")], "account_key", "account_key")
+        categories = self.accounts.use("account_key", "account_category")
+        return keyed.join(categories, "account_key")
+
+    def department(self, df: DataFrame, how: str = "inner") -> DataFrame:
+        return self.departments.resolve(df, [("department", "department_name")], "department_key",
+                                        "department_key", how)
+
+    def customer(self, df: DataFrame, how: str = "left") -> DataFrame:
+        return self.customers.resolve(df, [("customer_id", "customer_id")], "customer_key", "customer_key", how)
+
+    def product(self, df: DataFrame, how: str = "left") -> DataFrame:
+        return self.products.resolve(df, [("product_id", "product_id")], "product_key", "product_key", how)
 
 
 def fact_actuals_enriched(erp: DataFrame, lk: Lookups) -> DataFrame:
     """Ledger postings with surrogate keys, keeping the account category for the marts."""
-    return (erp.join(lk.period, "period")
-            .join(lk.account, ["account", "account_category"])
-            .join(lk.department, "department")
-            .join(lk.customer, "customer_id", "left")
-            .join(lk.product, "product_id", "left")
-            .withColumn("transaction_date", F.col("date")))
+    out = lk.product(lk.customer(lk.department(lk.account(lk.period(erp)))))
+    return out.withColumn("transaction_date", F.col("date"))
 
 
 def fact_actuals(enriched: DataFrame) -> DataFrame:
@@ -146,11 +160,7 @@ def fact_actuals(enriched: DataFrame) -> DataFrame:
 
 def fact_plan(plan: DataFrame, lk: Lookups) -> DataFrame:
     """Budget and forecast rows with surrogate keys and a plan key in grain order."""
-    resolved = (plan.join(lk.period, "period")
-                .join(lk.account_by_name, "account")
-                .join(lk.department, "department")
-                .join(lk.customer, "customer_id", "left")
-                .join(lk.product, "product_id", "left"))
+    resolved = lk.product(lk.customer(lk.department(lk.account_by_name(lk.period(plan)))))
     order = ["scenario_version", "period", "account", "department",
              F.coalesce(F.col("customer_id"), F.lit("")), F.coalesce(F.col("product_id"), F.lit(""))]
     keyed, _, _ = with_checked_ordinal(resolved, order, "plan_key", SINGLE_TASK_MAX_ROWS)
@@ -160,24 +170,15 @@ def fact_plan(plan: DataFrame, lk: Lookups) -> DataFrame:
 
 def fact_opportunities(pipeline: DataFrame, lk: Lookups) -> DataFrame:
     """Opportunities keyed on created and expected-close months; every lookup must resolve."""
-    created = lk.period.select(F.col("period").alias("__created"), F.col("date_key").alias("created_date_key"))
-    closing = lk.period.select(F.col("period").alias("__close"), F.col("date_key").alias("expected_close_date_key"))
-    return (pipeline
-            .withColumn("__created", F.date_format("created_date", "yyyy-MM"))
-            .withColumn("__close", F.date_format("expected_close_date", "yyyy-MM"))
-            .join(created, "__created")
-            .join(closing, "__close")
-            .join(lk.customer, "customer_id")
-            .join(lk.product, "product_id")
-            .select(*FACT_OPPORTUNITY_COLUMNS))
+    out = lk.period(pipeline, F.date_format("created_date", "yyyy-MM"), "created_date_key")
+    out = lk.period(out, F.date_format("expected_close_date", "yyyy-MM"), "expected_close_date_key")
+    out = lk.product(lk.customer(out, "inner"), "inner")
+    return out.select(*FACT_OPPORTUNITY_COLUMNS)
 
 
 def fact_operational_kpi(kpis: DataFrame, lk: Lookups) -> DataFrame:
     """Customer and department KPI observations with a KPI key in grain order."""
-    departments = lk.department
-    resolved = (kpis.join(lk.period, "period")
-                .join(lk.customer, "customer_id", "left")
-                .join(departments, "department", "left"))
+    resolved = lk.department(lk.customer(lk.period(kpis)), "left")
     order = ["period", "record_type", F.coalesce(F.col("customer_id"), F.lit("")),
              F.coalesce(F.col("department"), F.lit(""))]
     keyed, _, _ = with_checked_ordinal(resolved, order, "kpi_key", SINGLE_TASK_MAX_ROWS)

@@ -174,12 +174,8 @@ class FinanceModel:
         """Plan rows with keys but without the plan key, which the marts do not need."""
         lk = self.lookups
         from pyspark.sql import functions as F
-        return (self.sources.epm_plan.join(lk.period, "period")
-                .join(lk.account_by_name, "account")
-                .join(lk.department, "department")
-                .join(lk.customer, "customer_id", "left")
-                .join(lk.product, "product_id", "left")
-                .select(*marts.GRAIN_COLUMNS, "scenario_version", F.col("forecast_amount").alias("plan_amount")))
+        resolved = lk.product(lk.customer(lk.department(lk.account_by_name(lk.period(self.sources.epm_plan)))))
+        return resolved.select(*marts.GRAIN_COLUMNS, "scenario_version", F.col("forecast_amount").alias("plan_amount"))
 
     @cached_property
     def finance_monthly(self) -> DataFrame:
@@ -214,9 +210,7 @@ class FinanceModel:
     def fact_operational_kpi_for_marts(self) -> DataFrame:
         """KPI rows with keys but without the KPI key, which the marts do not need."""
         lk = self.lookups
-        return (self.sources.operational_kpis.join(lk.period, "period")
-                .join(lk.customer, "customer_id", "left")
-                .join(lk.department, "department", "left"))
+        return lk.department(lk.customer(lk.period(self.sources.operational_kpis)), "left")
 
     @cached_property
     def regional_revenue(self) -> DataFrame:
