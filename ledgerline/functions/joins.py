@@ -10,9 +10,6 @@ from ledgerline.functions.materialize import materialize_counted
 # Lookups up to this many rows are shipped to every task; larger ones are
 # joined by shuffle, where adaptive execution still splits skewed keys.
 BROADCAST_MAX_ROWS = 200_000
-# Lookups up to this many rows resolve keys with a map inside the expression,
-# which needs no join at all.
-LITERAL_MAX_ROWS = 5_000
 
 
 class Lookup:
@@ -30,37 +27,3 @@ class Lookup:
         """The selected columns, marked for broadcast when the table is small."""
         out = self.df.select(*cols) if cols else self.df
         return F.broadcast(out) if self.small else out
-
-
-    def resolve(self, df: DataFrame, keys: list[tuple[Column | str, str]], value: str, out: str,
-                how: str = "inner") -> DataFrame:
-        """Add ``out`` = this lookup's ``value`` for the row's key; drop unmatched rows for an inner lookup.
-
-        ``keys`` pairs each key expression of ``df`` with the lookup column it
-        must equal.  A lookup of at most ``LITERAL_MAX_ROWS`` rows with unique
-        keys becomes a map literal; otherwise it is a join.
-        """
-        lk_cols = [c for _, c in keys]
-        exprs = [F.col(k) if isinstance(k, str) else k for k, _ in keys]
-        entries = None
-        if self.rows <= LITERAL_MAX_ROWS:
-            rows = self.df.select(*lk_cols, value).collect()
-            if len({tuple(r[:-1]) for r in rows}) == len(rows) and all(None not in tuple(r[:-1]) for r in rows):
-                entries = rows
-        if entries is not None:
-            # Keys are text; a composite key is its parts joined by a control character.
-            sep = "\u0001"
-            pairs = []
-            for r in entries:
-                pairs += [F.lit(sep.join(str(v) for v in r[:-1])), F.lit(r[-1])]
-            mapping = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
-            key_expr = exprs[0].cast("string") if len(exprs) == 1 else F.concat_ws(sep, *exprs)
-            resolved = df.withColumn(out, F.try_element_at(mapping, key_expr).cast("int"))
-            return resolved.filter(F.col(out).isNotNull()) if how == "inner" else resolved
-        renamed = self.use(*[F.col(c).alias(f"__lk_{i}") for i, c in enumerate(lk_cols)], F.col(value).alias(out))
-        cond = None
-        for i, e in enumerate(exprs):
-            term = e == F.col(f"__lk_{i}")
-            cond = term if cond is None else cond & term
-        joined = df.join(renamed, cond, how)
-        return joined.drop(*[f"__lk_{i}" for i in range(len(lk_cols))])
