@@ -1,46 +1,66 @@
-"""Cut texts where a byte-level tokenizer always starts a new piece.
+"""Cut texts where a byte-level tokenizer always starts a new piece, and remember the results.
 
-A byte-level pre-tokenizer never joins a visible character to the white space
-after it, nor a letter or digit to a full stop, comma or the like after it.  So a
-text can be cut at such places and every chunk tokenized on its own, as long as no
-special string of the tokenizer holds one.  Ordinary text repeats its chunks, which
-makes them worth caching.
+A byte-level pre-tokenizer never joins a visible character to the white space after
+it.  So a text can be cut at each such place, and every chunk tokenized on its own.
+Ordinary text repeats its chunks, which makes them worth caching.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from typing import Generic, TypeVar
 
 # Unicode's White_Space characters: what str.isspace accepts, without the four information separators.
 _WHITE = re.escape("".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"))
-_STOPS = ".,;:!?*#$%&"
-_CHUNK = re.compile(f"[{_WHITE}]*+[^{_WHITE}{_STOPS}]++(?<=[^\\W_])(?=[{_STOPS}])|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+_CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
-split_chunks: Callable[[str], list[str]] = _CHUNK.findall
+T = TypeVar("T")
 
 
-class ChunkCache(dict):
-    """Results per chunk for one Python worker, emptied when it holds ``limit`` entries.
+class _Irregular(Exception):
+    """White space other than single spaces and line ends between words."""
 
-    ``compute`` turns a list of new chunks into their results.
-    """
 
-    LONGEST = 64  # longer chunks are rare and large, so they are computed each time
+class _Words(dict, Generic[T]):
+    """Results by word, standing for the word and the space before it, or for a line end and the word after it.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 700_000):
+    Emptied when it holds ``limit`` entries.  A word and a stop after it are looked up apart."""
+
+    def __init__(self, compute: Callable[[str], T], limit: int):
         self.compute, self.limit = compute, limit
+        self.stops = {c: compute(c) for c in ".,;:!?"}
+
+    def __missing__(self, word: str) -> T:
+        if not word or word[-1].isspace():
+            raise _Irregular
+        if word[-1] in self.stops and word[-2:-1].isalnum():
+            return self[word[:-1]] + self.stops[word[-1]]
+        result = self.compute(word if word[0] == "\n" else " " + word)
+        if len(word) <= 32:  # longer ones are rare and large
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = result
+        return result
+
+
+class ChunkCache(Generic[T]):
+    """Applies ``compute`` to the chunks of texts, mostly from memory; for one Python worker.
+
+    ``compute`` gives results that add up, such as counts or sequences, and no special
+    string of the tokenizer may have a letter or digit before a stop."""
+
+    def __init__(self, compute: Callable[[str], T], limit: int = 1_200_000):
+        self.compute, self.words = compute, _Words(compute, limit)
 
-    def of(self, chunks: list[str]) -> list:
-        """The results of ``chunks``, in order."""
+    def results(self, text: str) -> list[T]:
+        """The results of the text's chunks, in order."""
+        first, *words = text.replace("\n", " \n").split(" ")
         try:
-            return [self[c] for c in chunks]
-        except KeyError:
-            pass
-        new = [c for c in dict.fromkeys(chunks) if c not in self]
-        results = dict(zip(new, self.compute(new)))
-        found = [results[c] if c in results else self[c] for c in chunks]
-        if len(self) + len(new) > self.limit:
-            self.clear()
-        self.update((c, r) for c, r in results.items() if len(c) <= self.LONGEST)
-        return found
+            if first and first[-1].isspace():
+                raise _Irregular
+            found = list(map(self.words.__getitem__, words))
+            return [self.compute(first), *found] if first else found
+        except _Irregular:
+            return [self.words[c[1:]] if c[0] == " " and len(c) > 1 and not c[1].isspace() and not c[-1].isspace()
+                    else self.compute(c) for c in _CHUNK.findall(text)]

@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.chunks import ChunkCache, split_chunks
+from ledgerline.llm.chunks import ChunkCache
 
 # The split pattern of byte-level BPE: contractions, letters, digits, other marks, white space.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -71,15 +71,15 @@ class TokenCounter:
         added = [t["content"] for t in parsed.get("added_tokens", [])]
         self.added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
         self.pieces: dict[str, int] = {}
-        self.chunks = ChunkCache(lambda new: map(self._chunk, new))
+        self.chunks = ChunkCache(self._chunk)
 
     def _piece(self, piece: str) -> int:
         count = self.pieces.get(piece)
         if count is None:
             count = merged_length([self.symbols[b] for b in piece.encode()], self.ranks)
-            if len(self.pieces) > 500_000:
+            if len(self.pieces) > 200_000:
                 self.pieces.clear()
-            if len(piece) <= ChunkCache.LONGEST:
+            if len(piece) <= 64:
                 self.pieces[piece] = count
         return count
 
@@ -91,7 +91,7 @@ class TokenCounter:
         return len(parts) - 1 + sum(self._piece(p) for part in parts for p in _PIECES.findall(part))
 
     def count(self, text: str) -> int:
-        return sum(self.chunks.of(split_chunks(text)))
+        return sum(self.chunks.results(text))
 
 
 @lru_cache(maxsize=2)

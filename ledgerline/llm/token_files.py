@@ -17,6 +17,7 @@ so a whole control byte is decoded by one table lookup.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.functions.materialize import materialize
-from ledgerline.llm.chunks import ChunkCache, split_chunks
+from ledgerline.llm.chunks import ChunkCache
 
 # The four lengths that each control byte stands for.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
@@ -58,16 +59,14 @@ class _Encoder:
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
+        self.width = "H" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "I"
         self.chunks = ChunkCache(self._encode)
-        ids = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.width = "<u2" if ids <= 1 << 16 else "<u4"
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(e.ids, self.width).tobytes() for e in found]
+    def _encode(self, chunk: str) -> bytes:
+        return array(self.width, self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
-        return b"".join(self.chunks.of(split_chunks(text)))
+        return b"".join(self.chunks.results(text))
 
 
 @lru_cache(maxsize=2)
@@ -79,7 +78,7 @@ def _encoder(spec: str) -> _Encoder:
 def _tokenized(docs: DataFrame, spec: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec)
-        end = np.array([end_id], encoder.width).tobytes()
+        end = array(encoder.width, [end_id]).tobytes()
         for batch in batches:
             ids = pa.array([encoder.ids(t.as_py() or "") + end for t in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
@@ -117,7 +116,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
     size = Tokenizer.from_str(spec).get_vocab_size(with_added_tokens=True)
-    size, width = max(size, end_id + 1), "<u2" if size <= 1 << 16 else "<u4"
+    size, width = max(size, end_id + 1), "H" if size <= 1 << 16 else "I"
     tokens = materialize(_tokenized(docs, spec, end_id, id_col, text_col))
     counts = _frequencies(tokens, width, size).toPandas()
     by_rank = counts.sort_values(["n", "token_id"], ascending=[False, True])["token_id"].to_numpy(np.int64)
@@ -137,29 +136,30 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     vocabulary = spark.createDataFrame([(r, int(t)) for r, t in enumerate(by_rank)], "rank int, token_id int")
     vocabulary.coalesce(1).write.parquet(f"{folder}/vocabulary")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["doc_id", "n_tokens", F.xxhash64("data")]
-    (tokens.mapInArrow(encode, "doc_id long, n_tokens long, control binary, data binary")
-     .repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    order = ["doc_id", F.length("ids"), F.xxhash64("ids")]
+    (tokens.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+     .mapInArrow(encode, "doc_id long, n_tokens long, control binary, data binary")
      .select(F.monotonically_increasing_id().alias("position"), "doc_id", "n_tokens", "control", "data")
      .write.parquet(f"{folder}/documents"))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, summary: bool = False) -> DataFrame:
     """``position, doc_id, n_tokens, ids``: the token IDs of each document as little-endian
-    unsigned 32-bit integers in one binary value."""
+    unsigned 32-bit integers in one binary value.  With ``summary``, their CRC-32 instead: ``ids_crc32``."""
     vocabulary = spark.read.parquet(f"{folder}/vocabulary").toPandas().sort_values("rank")
     token_ids = vocabulary["token_id"].to_numpy().astype("<u4")
+    name, kind = ("ids_crc32", pa.int64()) if summary else ("ids", pa.binary())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             position, doc_id, n_tokens, control, data = batch.columns
-            ids = [token_ids[decode_ranks(c.as_py(), d.as_py(), n.as_py())].tobytes()
-                   for n, c, d in zip(n_tokens, control, data)]
-            yield pa.RecordBatch.from_arrays([position, doc_id, n_tokens, pa.array(ids, pa.binary())],
-                                             ["position", "doc_id", "n_tokens", "ids"])
+            ids = (token_ids[decode_ranks(c.as_py(), d.as_py(), n.as_py())].tobytes()
+                   for n, c, d in zip(n_tokens, control, data))
+            last = pa.array([zlib.crc32(x) for x in ids] if summary else list(ids), kind)
+            yield pa.RecordBatch.from_arrays([position, doc_id, n_tokens, last], ["position", "doc_id", "n_tokens", name])
 
     files = spark.read.parquet(f"{folder}/documents").select("position", "doc_id", "n_tokens", "control", "data")
-    return files.mapInArrow(decode, "position long, doc_id long, n_tokens long, ids binary")
+    return files.mapInArrow(decode, f"position long, doc_id long, n_tokens long, {name} {'long' if summary else 'binary'}")
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,18 +167,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
     ``doc_id, start, n_tokens, ids_crc32``; ``start`` counts the IDs of all documents before it.
     """
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            position, doc_id, ids = batch.columns
-            values = [x.as_py() for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [position, doc_id, pa.array([len(x) // 4 for x in values], pa.int64()),
-                 pa.array(map(zlib.crc32, values), pa.int64())],
-                ["position", "doc_id", "n_tokens", "ids_crc32"])
-
-    rows = materialize(read_token_files(spark, folder).select("position", "doc_id", "ids")
-                       .mapInArrow(summed, "position long, doc_id long, n_tokens long, ids_crc32 long")
-                       .withColumn("part", F.shiftright("position", 33)))
+    rows = materialize(read_token_files(spark, folder, summary=True).withColumn("part", F.shiftright("position", 33)))
     # A position's high bits number the part that wrote it, so parts and the rows in them follow document order.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(

@@ -79,7 +79,7 @@ class ToxicityModel:
 
     def _score(self, word: str) -> float:
         value = next((v for n in reversed(_nodes(word)) if (v := self.log_odds.get(n)) is not None), 0.0) - CHARGE
-        if len(self._seen) > 700_000:
+        if len(self._seen) > 300_000:
             self._seen.clear()
         if len(word) <= 64:
             self._seen[word] = value
