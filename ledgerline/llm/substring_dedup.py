@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.materialize import materialize
+from ledgerline.llm.batches import small_batches
 
 SEED = 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -104,7 +105,7 @@ def _longs(x: np.ndarray) -> pa.Array:
 
 def _stretches(rows: DataFrame, window: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             doc, begin, counts, seed, content = Winnowed(batch.column(1).to_pylist(), window).stretches()
             ids = batch.column(0).take(pa.array(doc))
             yield pa.RecordBatch.from_arrays(
@@ -117,7 +118,7 @@ def _stretches(rows: DataFrame, window: int) -> DataFrame:
 def _extended(rows: DataFrame, contested: DataFrame, window: int) -> DataFrame:
     """``doc_id, begin, seed, extension`` for every window of the ``contested`` stretches."""
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = Winnowed(batch.column(1).to_pylist(), window)
             if not len(found.starts):
                 continue
@@ -188,7 +189,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             total, removed, kept = [], [], []
             for text, spans in zip(batch.column(1), batch.column(2)):
                 words = _words(text.as_py())

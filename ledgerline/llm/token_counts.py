@@ -14,6 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.batches import small_batches
 from ledgerline.llm.chunks import ChunkCache
 
 # The split pattern of byte-level BPE: contractions, letters, digits, other marks, white space.
@@ -113,7 +114,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = token_counter(spec)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = pc.fill_null(batch.column(1), "")
             tokens = pa.array([counter.count(t.as_py()) for t in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pc.binary_length(texts).cast(pa.int64()), tokens],

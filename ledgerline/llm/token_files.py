@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.functions.materialize import materialize
+from ledgerline.llm.batches import small_batches
 from ledgerline.llm.chunks import ChunkCache
 
 # The four lengths that each control byte stands for.
@@ -79,7 +80,7 @@ def _tokenized(docs: DataFrame, spec: str, end_id: int, id_col: str, text_col: s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec)
         end = array(encoder.width, [end_id]).tobytes()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = pa.array([encoder.ids(t.as_py() or "") + end for t in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
@@ -91,7 +92,7 @@ def _frequencies(tokens: DataFrame, width: str, size: int) -> DataFrame:
     """``token_id, n`` over all documents; each task sends one row per ID it saw."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             for ids in batch.column(0):
                 seen = np.frombuffer(ids.as_py(), width)
                 if len(seen) < size:
@@ -124,7 +125,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     ranks[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [np.frombuffer(x.as_py(), width) for x in batch.column(1)]
             coded = [encode_ranks(ranks[x]) for x in rows]
             yield pa.RecordBatch.from_arrays(
@@ -151,7 +152,7 @@ def read_token_files(spark: SparkSession, folder: str, summary: bool = False) ->
     name, kind = ("ids_crc32", pa.int64()) if summary else ("ids", pa.binary())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 4):
             position, doc_id, n_tokens, control, data = batch.columns
             ids = (token_ids[decode_ranks(c.as_py(), d.as_py(), n.as_py())].tobytes()
                    for n, c, d in zip(n_tokens, control, data))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.materialize import materialize
+from ledgerline.llm.batches import small_batches
 
 _WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = range(3, 11)
@@ -175,7 +176,7 @@ def _calibrate(model: ToxicityModel, texts: list[_Scored], odds: float) -> None:
 def _node_counts(texts: DataFrame) -> DataFrame:
     """``node, toxic, clean``: how many texts of each kind hold a node."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             kinds = Counter(), Counter()
             for text, toxic in zip(batch.column(0), batch.column(1)):
                 words = set(_WORD.findall((text.as_py() or "").lower()))
@@ -192,7 +193,7 @@ def _scored(texts: DataFrame, model: ToxicityModel) -> list[_Scored]:
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             scores = [shared.value.word_scores(t.as_py()) for t in batch.column(0)]
             segments = [[s for *_, s in maximal_segments(x)] for x in scores]
             levels = [np.bincount(np.clip(np.rint((x + 10) * 10), 0, len(LEVELS) - 1).astype(np.int64),
@@ -242,7 +243,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = pa.array([shared.value.probability(t.as_py()) for t in batch.column(1)], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "score"])
 
