@@ -1,6 +1,6 @@
 """Exact top-k search by inner product with vector-approximation files.
 
-Each task keeps, beside its exact vectors, an approximation of them: which of 16
+Each task keeps, beside its exact vectors, an approximation of them: which of 64
 equal cells between a dimension's extremes each component lies in.  A scan of the
 cells bounds every score from above.  Exact vectors are then read in the order of
 their bounds until no unread one can reach the ``k`` best.
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CELLS = 16
+CELLS = 64
 QUERIES_AT_ONCE = 32_768  # a block of queries is sent to every task, so its size is fixed
 _TILE = 1024
 
@@ -57,7 +57,7 @@ def _search(best: _Best, queries: np.ndarray, query_ids: np.ndarray, vectors: np
     bounds = queries.astype(np.float32) @ middle.T + slack[:, None].astype(np.float32)
     bounds = np.nextafter(bounds, np.float32(np.inf))
     bounds[query_ids[:, None] == ids] = -np.inf
-    if len(ids) > k:  # the k-th largest lower bound is certain to be reached
+    if len(ids) > k and np.isinf(best.score[:, -1]).any():  # the k-th largest lower bound is certain to be reached
         certain = np.partition(bounds, len(ids) - k, axis=1)[:, len(ids) - k] - 2.001 * slack - 1
     else:
         certain = np.full(len(queries), -np.inf)
