@@ -1,29 +1,23 @@
-"""Lookup tables whose size is checked before they are broadcast."""
+"""Lookup tables that many joins share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from ledgerline.functions.materialize import materialize_counted
-
-# Lookups up to this many rows are shipped to every task; larger ones are
-# joined by shuffle, where adaptive execution still splits skewed keys.
-BROADCAST_MAX_ROWS = 200_000
+from ledgerline.functions.materialize import materialize
 
 
 class Lookup:
-    """A materialized dimension that knows whether it is small enough to broadcast."""
+    """A dimension, written once and read by every join that needs it.
+
+    No join strategy is asked for: Spark knows the table's size in bytes and broadcasts
+    it below its own threshold.  Above, the join shuffles, and adaptive execution splits
+    a customer or NULL with very many rows.
+    """
 
-    def __init__(self, df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None):
-        """``rows`` given means ``df`` is already a cheap plan over materialized data of that size."""
-        if rows is None:
-            self.df, self.rows = materialize_counted(df)
-        else:
-            self.df, self.rows = df, rows
-        self.small = self.rows <= max_rows
+    def __init__(self, df: DataFrame):
+        self.df = materialize(df)
 
     def use(self, *cols: Column | str) -> DataFrame:
-        """The selected columns, marked for broadcast when the table is small."""
-        out = self.df.select(*cols) if cols else self.df
-        return F.broadcast(out) if self.small else out
+        """The selected columns, or all of them."""
+        return self.df.select(*cols) if cols else self.df

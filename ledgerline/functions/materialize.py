@@ -18,7 +18,7 @@ def _layer_path(df: DataFrame) -> str | None:
     return f"{root.rstrip('/')}/ledgerline-layers/{uuid.uuid4().hex}"
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(df: DataFrame, compression: str = "snappy") -> tuple[DataFrame, int]:
     """Compute a layer that many plans share once, and count its rows in the same job.
 
     With a checkpoint folder configured on the session (the cluster's shared
@@ -33,10 +33,10 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         return kept, kept.count()
     obs = Observation("layer_rows")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.option("compression", compression).parquet(path)
     return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """``materialize_counted`` without the count."""
-    return materialize_counted(df)[0]
+    return materialize_counted(df, compression)[0]

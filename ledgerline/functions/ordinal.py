@@ -15,12 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.materialize import materialize, materialize_counted
-
-# Up to this many rows (a count taken when the input was materialized), one
-# task numbers, ranks or sums a group with a plain window; larger inputs take
-# the range-split path.
-SINGLE_TASK_MAX_ROWS = 1_000_000
+from ledgerline.functions.materialize import materialize
 
 _PID = "__part"
 _MID = "__mono"
@@ -64,36 +59,6 @@ def with_ordinal(df: DataFrame, order: Sequence[Column | str], name: str,
     return out.drop(_PID, _MID, _LOCAL, "__off")
 
 
-def with_checked_ordinal(df: DataFrame, order: Sequence[Column | str], name: str,
-                         max_rows: int) -> tuple[DataFrame, int, bool]:
-    """``with_ordinal`` for tables that are usually small, such as dimensions.
-
-    The input is materialized once and its rows counted by the same job.  Up
-    to ``max_rows`` rows (a checked bound) are numbered by one window in a
-    single task; larger inputs take the distributed path.  Returns the table,
-    its row count and whether the result still needs materializing.
-    """
-    base, rows = materialize_counted(df)
-    if rows <= min(max_rows, SINGLE_TASK_MAX_ROWS):
-        # Bounded by the count just taken, so one task is enough.
-        numbered = base.withColumn(name, F.row_number().over(Window.orderBy(*_cols(order))).cast("long"))
-        return numbered, rows, False
-    return with_ordinal(base, order, name), rows, True
-
-
-def with_group_ordinal(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str,
-                       partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based row number within each group in ``order``."""
-    if not group:
-        return with_ordinal(df, order, name, partitions)
-    tmp = f"__g_{name}"
-    numbered = with_ordinal(df, [*group, *order], tmp, partitions)
-    firsts = numbered.groupBy(*group).agg(F.min(tmp).alias("__first"))
-    joined = _join_null_safe(numbered, firsts, group)
-    return (joined.withColumn(name, (F.col(tmp) - F.col("__first") + 1).cast("long"))
-            .drop(tmp, "__first"))
-
-
 def _bucketed(values: DataFrame, group: Sequence[str], key: Column, buckets: int) -> DataFrame:
     """Tag rows with ``__bucket``: which of ``buckets`` value ranges of their group ``key`` falls in.
 
@@ -105,7 +70,8 @@ def _bucketed(values: DataFrame, group: Sequence[str], key: Column, buckets: int
     tagged = values.withColumn("__key", key.cast("double"))
     bounds = tagged.groupBy(*group).agg(F.percentile_approx("__key", fractions, 1000).alias("__bounds"))
     if group:
-        tagged = tagged.join(bounds, list(group))
+        # One row per group, such as a year, so that the rows need not be shuffled by group.
+        tagged = tagged.join(F.broadcast(bounds), list(group))
     else:
         # One row of bounds for the whole table, attached on a constant key.
         tagged = (tagged.withColumn("__one", F.lit(1))
@@ -123,22 +89,18 @@ def _bucket_offsets(tagged: DataFrame, group: Sequence[str], measure: Column, na
 
 
 def with_dense_rank(df: DataFrame, group: Sequence[str], value: str, name: str,
-                    descending: bool = True, buckets: int = 64, small: bool = False) -> DataFrame:
+                    descending: bool = True, buckets: int | None = None) -> DataFrame:
     """Add ``name``: dense rank of ``value`` within each group; equal values share a rank.
 
-    NULL ranks after every number.  ``small`` says the caller counted at most
-    ``SINGLE_TASK_MAX_ROWS`` rows, so a plain window suffices.  Otherwise
-    distinct values are split into value ranges per group; each range is
-    ranked in its own task, and the number of distinct values in earlier
-    ranges is added.
+    NULL ranks after every number.  Distinct values are split into value ranges
+    per group, as many as there are shuffle partitions unless ``buckets`` is
+    given; each range is ranked in its own task, and the number of distinct
+    values in earlier ranges is added.
     """
     v = F.col(value)
-    if small:
-        order = v.desc_nulls_last() if descending else v.asc_nulls_last()
-        return df.withColumn(name, F.dense_rank().over(Window.partitionBy(*group).orderBy(order)).cast("long"))
     key = -v if descending else v
     values = df.select(*group, value).distinct()
-    tagged = _bucketed(values, group, key, buckets)
+    tagged = _bucketed(values, group, key, _partitions(df, buckets))
     exact = v.desc_nulls_last() if descending else v.asc_nulls_last()
     local = Window.partitionBy(*group, "__bucket").orderBy(exact)
     ranked = tagged.withColumn("__local", F.dense_rank().over(local))
@@ -149,7 +111,7 @@ def with_dense_rank(df: DataFrame, group: Sequence[str], value: str, name: str,
 
 
 def with_running_sum(df: DataFrame, group: Sequence[str], value: str, tiebreak: Sequence[str], name: str,
-                     buckets: int = 64, small: bool = False) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Add ``name``: the group's sum of ``value`` over rows ordered by ``value`` descending, then
     ``tiebreak`` ascending, up to and including this row.
 
@@ -159,11 +121,7 @@ def with_running_sum(df: DataFrame, group: Sequence[str], value: str, tiebreak:
     """
     v = F.col(value)
     amount = F.coalesce(v, F.lit(0))
-    if small:
-        w = (Window.partitionBy(*group).orderBy(v.desc_nulls_last(), *[F.col(t).asc() for t in tiebreak])
-             .rowsBetween(Window.unboundedPreceding, 0))
-        return df.withColumn(name, F.sum(amount).over(w))
-    tagged = _bucketed(df, group, -v, buckets)
+    tagged = _bucketed(df, group, -v, _partitions(df, buckets))
     inside = (Window.partitionBy(*group, "__bucket")
               .orderBy(v.desc_nulls_last(), *[F.col(t).asc() for t in tiebreak])
               .rowsBetween(Window.unboundedPreceding, 0))

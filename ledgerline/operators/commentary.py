@@ -19,7 +19,7 @@ TOP_FIELDS = ["executive_summary", "top_insights", "known_facts", "unresolved_qu
 INSIGHT_FIELDS = ["insight_id", "title", "priority", "category", "summary", "issue_ids", "evidence_ids",
                   "entity_ids", "business_implication", "recommended_follow_up"]
 INSIGHT_OPTIONAL = {"entity_ids"}
-INSIGHT_ID_PATTERN = r"^AI-[A-Z0-9-]+$"
+INSIGHT_ID_PATTERN = r"^AI-[A-Z0-9-]+\z"
 # A digit at the start or after anything but an ASCII letter, '_' or '-', with an optional sign there.
 NUMERIC_CLAIM = r"(?U)(?<![A-Za-z_-])[-+]?\d"
 # The causal phrases prose may not use, matched as whole words in any case.
@@ -158,7 +158,12 @@ def _insight_checks(x: Column, i: Column) -> Column:
 
 def validate_contract(docs: DataFrame) -> DataFrame:
     """Every violation of the strict commentary schema, one row per (doc, location, rule)."""
-    d = distinct_documents(docs).select("doc_id", "payload", F.try_parse_json("payload").alias("v"))
+    # The parser stops after the first value.  In a list and in an object, whatever follows it is an error
+    # in at least one of the two.
+    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), "payload", F.lit("}")))
+    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & held.isNotNull()
+    d = distinct_documents(docs).select("doc_id", "payload", F.when(alone, F.try_parse_json("payload")).alias("v"))
     kind = _type_of(F.col("v"))
     v = F.col("v")
     keys = _keys(v)
@@ -185,7 +190,7 @@ def validate_contract(docs: DataFrame) -> DataFrame:
     missing_response = F.array(_v("missing_response", F.lit(""), F.lit("no response")))
     invalid = F.array(_v("invalid_json", F.lit(""), F.lit("payload is not one JSON object")))
     allv = (F.when(F.col("payload").isNull(), missing_response)
-            .when(~kind.startswith("OBJECT"), invalid)
+            .when(~F.coalesce(kind.startswith("OBJECT"), F.lit(False)), invalid)
             .otherwise(found))
     out = d.select("doc_id", F.inline(allv))
     return out.dropDuplicates(["doc_id", "location", "rule"]).select(*VIOLATION_COLUMNS)
@@ -311,14 +316,16 @@ def validate_prose(valid: DataFrame) -> DataFrame:
 
 
 def all_violations(contract: DataFrame, references: DataFrame, priority: DataFrame, prose: DataFrame) -> DataFrame:
-    """The four validations as (doc_id, location, rule, detail)."""
-    return (contract.select(*VIOLATION_COLUMNS)
-            .unionByName(references.select("doc_id", "location", "rule", F.col("ref_id").alias("detail")))
-            .unionByName(priority.select("doc_id", F.concat(F.lit("top_insights["),
-                                                            F.col("insight_index").cast("string"),
-                                                            F.lit("]")).alias("location"),
-                                         "rule", F.col("insight_id").alias("detail")))
-            .unionByName(prose.select("doc_id", "location", "rule", F.lit(None).cast("string").alias("detail"))))
+    """The four validations as (doc_id, location, rule, ref_id, detail).
+
+    ``ref_id`` is the cited ID that the package lacks; ``detail`` is a note for readers."""
+    none = F.lit(None).cast("string")
+    insight = F.concat(F.lit("top_insights["), F.col("insight_index").cast("string"), F.lit("]"))
+    return (contract.select("doc_id", "location", "rule", none.alias("ref_id"), "detail")
+            .unionByName(references.select("doc_id", "location", "rule", "ref_id", none.alias("detail")))
+            .unionByName(priority.select("doc_id", insight.alias("location"), "rule", none.alias("ref_id"),
+                                         F.col("insight_id").alias("detail")))
+            .unionByName(prose.select("doc_id", "location", "rule", none.alias("ref_id"), none.alias("detail"))))
 
 
 def commentary_verdicts(docs: DataFrame, gate: DataFrame | bool, package: DataFrame,

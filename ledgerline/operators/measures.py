@@ -66,13 +66,19 @@ def prior_year_measures(star: DataFrame, by: list[str], where: Where = None) ->
     if not time_cols:
         raise ValueError("prior_year_measures needs a period, month or year attribute in by")
     cat = F.col("account_category")
-    base = _filter(star, where).groupBy(*by).agg(
-        F.sum(F.when(cat == "Revenue", F.col("actual_amount")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("revenue"),
-        F.sum(F.when(cat == "COGS", F.col("actual_amount")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("__cogs"))
-    base = base.withColumn("gross_margin_pct", div(F.col("revenue") + F.col("__cogs"), "revenue")).drop("__cogs")
-    shifted = base.select(*[(_TIME_SHIFTS[c](F.col(c)) if c in time_cols else F.col(c)).alias(f"__p_{c}") for c in by],
-                          F.col("revenue").alias("prior_year_revenue"),
-                          F.col("gross_margin_pct").alias("prior_year_gross_margin_pct"))
+
+    def totals(rows: DataFrame) -> DataFrame:
+        out = _filter(rows, where).groupBy(*by).agg(
+            F.sum(F.when(cat == "Revenue", F.col("actual_amount")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("revenue"),
+            F.sum(F.when(cat == "COGS", F.col("actual_amount")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("__cogs"))
+        return out.withColumn("gross_margin_pct", div(F.col("revenue") + F.col("__cogs"), "revenue")).drop("__cogs")
+
+    base = totals(star)
+    # Months move before the filter applies, so that a choice of dates selects the same months a year earlier.
+    moved = star.withColumns({c: shift(F.col(c)) for c, shift in _TIME_SHIFTS.items() if c in star.columns})
+    shifted = totals(moved).select(*[F.col(c).alias(f"__p_{c}") for c in by],
+                                   F.col("revenue").alias("prior_year_revenue"),
+                                   F.col("gross_margin_pct").alias("prior_year_gross_margin_pct"))
     cond = None
     for c in by:
         term = F.col(c).eqNullSafe(F.col(f"__p_{c}"))

@@ -1,18 +1,18 @@
 """Dimensions and facts of the monthly star schema.
 
 Facts resolve business keys to surrogate keys with lookup joins.  The small
-lookups (calendar, catalogues, chart of accounts) are broadcast after their
-size is checked; a customer master too large for that is joined by shuffle,
-where adaptive execution splits the hot customers.
+lookups (calendar, catalogues, chart of accounts) are small enough for Spark to
+broadcast; a customer master too large for that is joined by shuffle, where
+adaptive execution splits the hot customers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import BROADCAST_MAX_ROWS, Lookup
-from ledgerline.functions.ordinal import SINGLE_TASK_MAX_ROWS, with_checked_ordinal
+from ledgerline.functions.joins import Lookup
+from ledgerline.functions.ordinal import with_ordinal
 
 DIM_DATE_COLUMNS = ["date_key", "period", "month_start", "year", "quarter", "month_number",
                     "month_name", "fiscal_year"]
@@ -51,16 +51,16 @@ def dim_date(erp: DataFrame, start_period: str | None = None, end_period: str |
     )
 
 
-def _keyed_lookup(df: DataFrame, order: list, key: str, columns: list[str]) -> Lookup:
-    """Number ``df`` in ``order`` into ``key`` and wrap it as a size-checked lookup."""
-    keyed, rows, pending = with_checked_ordinal(df, order, key, BROADCAST_MAX_ROWS)
-    keyed = keyed.withColumn(key, F.col(key).cast("int")).select(*columns)
-    return Lookup(keyed) if pending else Lookup(keyed, rows=rows)
+def _keyed_lookup(catalogue: DataFrame, order: list, key: str, columns: list[str]) -> Lookup:
+    """Number a catalogue in ``order``.  Catalogues list what the company has, not what it does, so one task numbers them."""
+    place = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return Lookup(catalogue.withColumn(key, place).select(*columns))
 
 
 def customer_lookup(crm: DataFrame) -> Lookup:
     """Customer master with a dense key in customer ID order."""
-    return _keyed_lookup(crm, ["customer_id"], "customer_key", DIM_CUSTOMER_COLUMNS)
+    keyed = with_ordinal(crm, ["customer_id"], "customer_key")
+    return Lookup(keyed.withColumn("customer_key", F.col("customer_key").cast("int")).select(*DIM_CUSTOMER_COLUMNS))
 
 
 def dim_customer(crm: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def fact_plan(plan: DataFrame, lk: Lookups) -> DataFrame:
                 .join(lk.product, "product_id", "left"))
     order = ["scenario_version", "period", "account", "department",
              F.coalesce(F.col("customer_id"), F.lit("")), F.coalesce(F.col("product_id"), F.lit(""))]
-    keyed, _, _ = with_checked_ordinal(resolved, order, "plan_key", SINGLE_TASK_MAX_ROWS)
+    keyed = with_ordinal(resolved, order, "plan_key")
     return keyed.select("plan_key", "date_key", "account_key", "department_key", "customer_key", "product_key",
                         "scenario_version", F.col("forecast_amount").alias("plan_amount"))
 
@@ -180,7 +180,7 @@ def fact_operational_kpi(kpis: DataFrame, lk: Lookups) -> DataFrame:
                 .join(departments, "department", "left"))
     order = ["period", "record_type", F.coalesce(F.col("customer_id"), F.lit("")),
              F.coalesce(F.col("department"), F.lit(""))]
-    keyed, _, _ = with_checked_ordinal(resolved, order, "kpi_key", SINGLE_TASK_MAX_ROWS)
+    keyed = with_ordinal(resolved, order, "kpi_key")
     return keyed.select(*FACT_KPI_COLUMNS)
 
 

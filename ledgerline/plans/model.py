@@ -1,8 +1,7 @@
 """The finance model: every layer as a lazily built DataFrame.
 
 Layers are built on first use and shared, so one query plan reuses the same
-subplans (Spark reuses their exchanges).  Dimensions are persisted and counted
-once, which decides whether they are broadcast.
+subplans (Spark reuses their exchanges).  Dimensions are written once.
 """
 
 from __future__ import annotations
@@ -12,8 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.joins import Lookup
-from ledgerline.functions.materialize import materialize, materialize_counted
-from ledgerline.functions.ordinal import SINGLE_TASK_MAX_ROWS
+from ledgerline.functions.materialize import materialize
 from ledgerline.operators import analyses, commentary, evidence, executive, issues, marts, measures, quality, star
 from ledgerline.operators.config import Thresholds
 from ledgerline.sources.tables import Sources, read_sources
@@ -197,18 +195,9 @@ class FinanceModel:
             self.customers.use("customer_key", "customer_id", "customer_name", "segment", "region")))
 
     @cached_property
-    def _customer_years_counted(self) -> tuple[DataFrame, int]:
-        return materialize_counted(executive.customer_years(self.customer_profitability_monthly))
-
-    @property
     def customer_years(self) -> DataFrame:
         """Customer profitability per year, the input of every annual customer ranking."""
-        return self._customer_years_counted[0]
-
-    @property
-    def customer_years_small(self) -> bool:
-        """Whether the annual customer table is small enough to rank with plain windows."""
-        return self._customer_years_counted[1] <= SINGLE_TASK_MAX_ROWS
+        return materialize(executive.customer_years(self.customer_profitability_monthly))
 
     @cached_property
     def fact_operational_kpi_for_marts(self) -> DataFrame:
@@ -244,8 +233,7 @@ class FinanceModel:
 
     @cached_property
     def customer_segments(self) -> DataFrame:
-        return materialize(executive.customer_segments(self.customer_years, self.thresholds,
-                                                       self.customer_years_small))
+        return materialize(executive.customer_segments(self.customer_years, self.thresholds))
 
     @cached_property
     def customer_concentration(self) -> DataFrame:
@@ -321,7 +309,7 @@ class FinanceModel:
         return analyses.customer_revenue_growth(self.customer_years)
 
     def customer_profit_ranking(self) -> DataFrame:
-        return analyses.customer_profit_ranking(self.customer_years, self.customer_years_small)
+        return analyses.customer_profit_ranking(self.customer_years)
 
     def customer_margin_trend(self) -> DataFrame:
         return analyses.customer_margin_trend(self.customer_profitability_monthly)
@@ -343,10 +331,10 @@ class FinanceModel:
         return analyses.opex_variance_ranking(self.department_opex)
 
     def customer_pareto(self) -> DataFrame:
-        return analyses.customer_pareto(self.customer_years, self.customer_years_small)
+        return analyses.customer_pareto(self.customer_years)
 
     def profitability_movers(self, year: int | None = None) -> DataFrame:
-        return analyses.profitability_movers(self.customer_years, self.monthly_pnl, year, self.customer_years_small)
+        return analyses.profitability_movers(self.customer_years, self.monthly_pnl, year)
 
     def operational_drivers(self) -> DataFrame:
         return analyses.operational_drivers(self.customer_years)

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import ledger
+from ledgerline.operators.commentary import write_commentary_audit
+from ledgerline.operators.evidence import write_latest_package
 from ledgerline.plans import jobs
 from ledgerline.plans.model import FinanceModel
 from ledgerline.session import checkpoint_root
@@ -246,13 +248,28 @@ def entity_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).entity_catalog()
 
 def evidence_package(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).evidence_package()
+    """The package of every month; the latest is also written as one JSON document."""
+    package = _model(spark, source_dir).evidence_package()
+    write_latest_package(package, work_folder(spark, "evidence"))
+    return package
 
 def management_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).management_summary()
 
+def _commentary_audit(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Write verdicts and violations next to each other and read one of the two back."""
+    model, folder = _model(spark, source_dir), work_folder(spark, "commentary-audit")
+    write_commentary_audit(model.commentary_verdicts(), model.commentary_violations, folder)
+    return spark.read.parquet(f"{folder}/{table}")
+
+
 def commentary_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).commentary_verdicts()
+    return _commentary_audit(spark, source_dir, "verdicts")
+
+
+def commentary_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _commentary_audit(spark, source_dir, "violations")
+
 
 def resolve_commentary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).resolve_commentary()
@@ -300,7 +317,16 @@ def source_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def erp_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ledger.merge_latest(None, read_table(spark, source_dir, "erp_transactions"))
+    """Merge the extract into a current-ledger table and return the table."""
+    table = work_folder(spark, "current-ledger")
+    jobs.upsert_ledger(spark, table, read_table(spark, source_dir, "erp_transactions"))
+    return jobs.read_current_ledger(spark, table)
+
+
+def current_ledger_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same table after merging the extract in batches, out of order and one of them twice."""
+    return jobs.merge_ledger_batches(spark, work_folder(spark, "current-ledger"),
+                                     read_table(spark, source_dir, "erp_transactions"))
 
 
 def erp_stream_monthly_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,7 +334,17 @@ def erp_stream_monthly_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger_stream.erp_stream_monthly_pnl(spark, path, work_folder(spark, "ledger-stream"))
 
 
+def _split_ledger(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean ledger and the quarantine, as written."""
+    src, folder = read_sources(spark, source_dir, with_commentary=False), work_folder(spark, "ledger-split")
+    ledger.split_ledger(src.erp_transactions, src.crm_customers, src.product_catalog, src.department_catalog,
+                        f"{folder}/accepted", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/accepted"), spark.read.parquet(f"{folder}/quarantine")
+
+
 def erp_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = read_sources(spark, source_dir, with_commentary=False)
-    return ledger.erp_quarantine(src.erp_transactions, src.crm_customers, src.product_catalog,
-                                 src.department_catalog)
+    return ledger.quarantine_report(_split_ledger(spark, source_dir)[1])
+
+
+def ledger_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _split_ledger(spark, source_dir)[0]

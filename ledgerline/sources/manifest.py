@@ -9,8 +9,10 @@ from ledgerline.sources.tables import Sources
 
 
 def _row_hash(df: DataFrame, seed: str) -> Column:
-    """A 64-bit hash of the whole row; JSON keeps NULLs and column positions apart."""
-    return F.xxhash64(F.lit(seed), F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    """A 64-bit hash of the row's typed values; the markers keep NULLs apart, which the hash skips.
+
+    Timestamps count as microseconds since 1970, whatever the session's time zone."""
+    return F.xxhash64(F.lit(seed), *[x for c in df.columns for x in (F.col(c).isNull(), F.col(c))])
 
 
 def manifest_row(df: DataFrame, name: str, period: Column) -> DataFrame:

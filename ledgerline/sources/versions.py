@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 
 def new_version_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+    """An ID that sorts after every earlier one, to the nanosecond."""
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}-{rest:09d}-{uuid.uuid4().hex[:12]}"
 
 
 def version_path(root: str, version: str) -> str:

@@ -58,13 +58,16 @@ def posting_deltas(stream: DataFrame) -> DataFrame:
 
 
 def run_ledger_stream(spark: SparkSession, source_path: str, delta_path: str, checkpoint_path: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int | None = None) -> None:
     """Process every extract file that has arrived under ``source_path`` and stop.
 
     ``source_path`` is a folder of extract files, a glob, or a single file.
     Re-running with the same checkpoint continues where the last run stopped.
+    ``max_files_per_trigger`` splits a backlog into smaller batches.
     """
-    reader = spark.readStream.schema(ERP_TRANSACTIONS).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(ERP_TRANSACTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = source_path.rstrip("/")
     if path.endswith(".parquet"):
         # A single file: watch its folder for that name only.

@@ -103,3 +103,16 @@ def test_number_pattern():
     import re
     pat = re.compile(C.NUMERIC_CLAIM.replace("(?U)", ""))
     assert pat.search("FY25") and pat.search("12%") and not pat.search("Q1") and not pat.search("a-5")
+
+
+def test_text_around_the_object_is_no_json_document(spark, package):
+    good = doc()
+    around = [good + " thanks", good + good, good + "\n```", good + "," + good, good + "] x", good + "} x", "[" + good + "]", "7"]
+    verdicts, rules = audit(spark, package, [*around, good + " \n"])
+    assert {i: rules.get(i) for i in range(len(around))} == {i: {"invalid_json"} for i in range(len(around))}
+    assert verdicts[len(around)] == "accepted"
+
+
+def test_insight_id_has_no_line_end(spark, package):
+    _, rules = audit(spark, package, [doc(top_insights=[insight(insight_id="AI-001\n")])])
+    assert rules == {0: {"bad_pattern"}}

@@ -1,14 +1,15 @@
 """Manifest digests, ordered exports and versioned publishing."""
 
+import csv
 import tempfile
 
 from pyspark.sql import functions as F
 
 from fixture_model import fixture_sources
 from ledgerline.plans import jobs
-from ledgerline.sources.export import export_parquet
+from ledgerline.sources.export import export_csv, export_parquet
 from ledgerline.sources.manifest import manifest_row
-from ledgerline.sources.versions import commit_version, latest_version
+from ledgerline.sources.versions import commit_version, latest_version, new_version_id
 
 
 def test_digest_ignores_order_and_sees_changes(spark):
@@ -26,6 +27,33 @@ def test_digest_ignores_order_and_sees_changes(spark):
     assert manifest_row(swapped, "erp", F.col("period")).collect()[0].digest != base.digest
 
 
+def test_digest_sees_microseconds_but_no_time_zone(spark):
+    erp = fixture_sources(spark).erp_transactions
+    later = erp.withColumn("extracted_at", F.col("extracted_at") + F.expr("interval 1 microsecond"))
+    digests = [manifest_row(x, "erp", F.col("period")).first().digest for x in (erp, later)]
+    assert digests[0] != digests[1]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert manifest_row(erp, "erp", F.col("period")).first().digest == digests[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_csv_keeps_text_as_it_is(spark, tmp_path):
+    rows = [("  Acme Ltd  ", 1), ('says "hi", twice', 2), (None, 3), ("back\\slash", 4)]
+    assert export_csv(spark.createDataFrame(rows, "name string, k int").repartition(3), f"{tmp_path}/t", ["k"]) == 4
+    files = list((tmp_path / "t").glob("*.csv"))
+    assert len(files) == 1
+    with files[0].open(newline="", encoding="utf-8") as f:
+        assert list(csv.reader(f)) == [["name", "k"], *[[n or "", str(k)] for n, k in rows]]
+
+
+def test_version_ids_increase():
+    ids = [new_version_id() for _ in range(200)]
+    assert ids == sorted(ids)
+
+
 def test_export_keeps_order_and_counts(spark):
     out = tempfile.mkdtemp(prefix="ledgerline-export-")
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(7)

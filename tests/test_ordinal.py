@@ -51,12 +51,3 @@ def test_running_sum_matches_window(spark):
     assert got.keys() == want.keys()
     for k in got:
         assert abs(got[k] - want[k]) < 1e-6
-
-
-def test_checked_ordinal_paths_agree(spark):
-    from ledgerline.functions.ordinal import with_checked_ordinal
-    df = sample(spark)
-    small, rows, pending_small = with_checked_ordinal(df, ["customer_id"], "k", max_rows=10_000)
-    large, _, pending_large = with_checked_ordinal(df, ["customer_id"], "k", max_rows=0)
-    assert rows == 400 and not pending_small and pending_large
-    assert {(r.customer_id, r.k) for r in small.collect()} == {(r.customer_id, r.k) for r in large.collect()}
