@@ -118,7 +118,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
     size = Tokenizer.from_str(spec).get_vocab_size(with_added_tokens=True)
     size, width = max(size, end_id + 1), "H" if size <= 1 << 16 else "I"
-    tokens = materialize(_tokenized(docs, spec, end_id, id_col, text_col))
+    tokens = materialize(_tokenized(docs, spec, end_id, id_col, text_col), compression="zstd")
     counts = _frequencies(tokens, width, size).toPandas()
     by_rank = counts.sort_values(["n", "token_id"], ascending=[False, True])["token_id"].to_numpy(np.int64)
     ranks = np.zeros(size, np.uint32)
@@ -141,7 +141,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     (tokens.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
      .mapInArrow(encode, "doc_id long, n_tokens long, control binary, data binary")
      .select(F.monotonically_increasing_id().alias("position"), "doc_id", "n_tokens", "control", "data")
-     .write.parquet(f"{folder}/documents"))
+     .write.option("compression", "zstd").parquet(f"{folder}/documents"))
 
 
 def read_token_files(spark: SparkSession, folder: str, summary: bool = False) -> DataFrame:
