@@ -207,7 +207,7 @@ def _scored(texts: DataFrame, model: ToxicityModel) -> list[_Scored]:
     return [_Scored(r.toxic, r.words, list(r.segments), np.array(r.levels)) for r in rows.collect()]
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, min_texts: int = 3,
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, min_texts: int = 4,
                    id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from the texts that ``labels(doc_id, toxic)`` marks 1 or 0; NULL labels are left out.
 
@@ -227,8 +227,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, min
                         .select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(4)).alias("part")))
     fit = texts.filter("part > 0").dropDuplicates(["text"])
     kinds = {r.toxic: r["count"] for r in fit.groupBy("toxic").count().collect()}
-    counts = _node_counts(fit).filter(F.col("toxic") + F.col("clean") >= min_texts).toPandas()
-    counts = dict(zip(counts["node"], zip(counts["toxic"].tolist(), counts["clean"].tolist())))
+    found = _node_counts(fit).filter(F.col("toxic") + F.col("clean") >= min_texts).toArrow()
+    counts = dict(zip(found["node"].to_pylist(), zip(found["toxic"].to_pylist(), found["clean"].to_pylist())))
+    del found
     model = ToxicityModel(_log_odds(counts, kinds.get(True, 0), kinds.get(False, 0)))
     _calibrate(model, _scored(texts.filter("part = 0"), model), sizes.get(True, 0) / max(sizes.get(False, 0), 1))
     return model
