@@ -350,6 +350,17 @@ class FinanceModel:
         return getattr(self, name)()
 
     # Quality controls -----------------------------------------------------
+    def _write_facts(self) -> None:
+        """Resolve the ledger's and the plan's keys once, for work that reads the facts many times.
+
+        Later scans read only the columns they need; single marts do without this copy."""
+        written = self.__dict__
+        if "_facts_written" not in written:
+            written["actuals"] = materialize(self.actuals)
+            written["fact_actuals"] = star.fact_actuals(self.actuals)
+            written["fact_plan_for_marts"] = materialize(self.fact_plan_for_marts)
+            written["_facts_written"] = True
+
     def check_row_counts(self) -> DataFrame:
         src = self.sources
         return quality.check_row_counts({
@@ -440,6 +451,7 @@ class FinanceModel:
 
     @cached_property
     def quality_report(self) -> DataFrame:
+        self._write_facts()
         return materialize(quality.quality_report([
             self.check_row_counts(), self.check_unique_keys(), self.check_grain(), self.check_required(),
             self.check_references(), self.check_domains(), self.check_totals(), self.check_formulas(),
