@@ -26,6 +26,13 @@ def fixed(col: Column | str, decimals: int) -> Column:
     return F.regexp_replace(F.format_number(_c(col).cast("double"), decimals), ",", "")
 
 
+def tenths_half_up(col: Column | str) -> Column:
+    """One decimal, rounded half away from zero; a negative value keeps its sign, also as '-0.0'."""
+    v = _c(col).cast("double")
+    return F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")),
+                    F.round(F.abs(v), 1).cast("decimal(38,1)").cast("string"))
+
+
 def grouped(col: Column | str, decimals: int = 0) -> Column:
     """Fixed-point text rounded half to even with comma thousands."""
     return F.format_number(_c(col).cast("double"), decimals)

@@ -380,6 +380,42 @@ def resolve_commentary(valid: DataFrame, verdicts: DataFrame, package: DataFrame
                                                   "severity:string,entity_name:string>>)")).alias("issues"))
 
 
+# What is released for a month without priority issues, whatever was written about it.
+EMPTY_SUMMARY = "No deterministic priority issues were selected for executive interpretation."
+EMPTY_ACTION = "Continue the established finance review cadence."
+EMPTY_NOTE = "Trusted analytical controls passed and no priority issue met the selection rules."
+
+
+def released_commentary(valid: DataFrame, verdicts: DataFrame, package: DataFrame) -> DataFrame:
+    """Every document's verdict, with content only where it may be read.
+
+    Accepted documents keep their text and get their known facts from the month's
+    package, in cited order.  Months without issues get the fixed summary.  All
+    content of any other document is NULL.
+    """
+    facts = package.select("period", F.transform("evidence", lambda e: F.struct(
+        *[e[c].alias(c) for c in ("evidence_id", "metric", "display_value", "unit")])).alias("__facts"))
+    rows = verdicts.select("doc_id", "period", "verdict").join(valid.select("doc_id", "c"), "doc_id", "left").join(
+        facts, "period", "left")
+    accepted, quiet = F.col("verdict") == "accepted", F.col("verdict") == "no_priority_issues"
+    cited = F.transform("c.known_facts",
+                        lambda i: F.get(F.filter("__facts", lambda e: e["evidence_id"] == i), F.lit(0)))
+    none = F.array().cast("array<string>")
+    no_facts = F.expr("cast(array() as array<struct<evidence_id:string,metric:string,display_value:string,unit:string>>)")
+
+    def content(name: str, written: Column, fixed: Column) -> Column:
+        return F.when(accepted, written).when(quiet, fixed).alias(name)
+
+    return rows.select(
+        "doc_id", "period", "verdict",
+        content("executive_summary", F.col("c.executive_summary"), F.lit(EMPTY_SUMMARY)),
+        content("insight_ids", F.col("c.top_insights.insight_id"), none),
+        content("known_facts", cited, no_facts),
+        content("unresolved_questions", F.col("c.unresolved_questions"), none),
+        content("recommended_actions", F.col("c.recommended_actions"), F.array(F.lit(EMPTY_ACTION))),
+        content("confidence_notes", F.col("c.confidence_notes"), F.array(F.lit(EMPTY_NOTE))))
+
+
 def write_commentary_audit(verdicts: DataFrame, violations: DataFrame, path: str) -> None:
     """Write the verdict per document and every violation row under ``path``."""
     verdicts.write.mode("overwrite").parquet(f"{path.rstrip('/')}/verdicts")

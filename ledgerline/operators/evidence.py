@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.materialize import materialize
 from ledgerline.functions.text import display_value, slug
 from ledgerline.operators import issues as rules
 
@@ -181,7 +182,8 @@ def spotlight_evidence_ordered(kpis: DataFrame, segments: DataFrame, bridge: Dat
                               (f"MARGIN_{i}_MARGIN_RATE_EFFECT",
                                F.concat(F.col("member_name"), F.lit(" Margin Rate Effect (bps)")),
                                "basis_points", "margin_rate_effect_bps")],
-                             F.concat(F.lit("PRODUCT_"), slug("member_name")), F.col("member_name"),
+                             F.concat(F.lit("PRODUCT_"), F.regexp_replace(F.upper("member_name"), r"\s+", "_")),
+                             F.col("member_name"),
                              "margin_bridge").withColumn("ord", F.col("ord") + 10 * i))
     out = (cust.unionByName(reg_f.withColumn("ord", F.col("ord") + 2))
            .unionByName(opex_f.withColumn("ord", F.col("ord") + 4)))
@@ -293,6 +295,64 @@ def write_latest_package(package: DataFrame, path: str) -> str:
     return doc[0]["period"]
 
 
+# The evidence each topic of the published document lists, in this order.
+TOPICS = {
+    "customer_insights": ["CUSTOMER_MARGIN_CHANGE", "CUSTOMER_REVENUE"],
+    "margin_insights": ["MARGIN_1_MIX_EFFECT", "MARGIN_1_MARGIN_RATE_EFFECT", "MARGIN_2_MIX_EFFECT",
+                        "MARGIN_2_MARGIN_RATE_EFFECT"],
+    "forecast_insights": ["FORECAST_ACCURACY", "REGION_FORECAST_ACCURACY"],
+    "pipeline_insights": ["WEIGHTED_PIPELINE", "PIPELINE_COVERAGE", "REGION_PIPELINE_COVERAGE"],
+    "opex_insights": ["OPEX_OVERRUN", "OPEX_PERSISTENCE"],
+    "regional_insights": ["REGION_FORECAST_ACCURACY", "REGION_PIPELINE_COVERAGE"],
+}
+PACKAGE_VERSION = "3.0"
+GENERATED_FROM = "verified_v2_analytics"
+
+
+def evidence_document(package: DataFrame, scenarios: DataFrame, gate: DataFrame) -> DataFrame:
+    """The latest month's package as one record, its evidence indexed by topic and scenario.
+
+    A topic leaves out evidence that the package lacks; a scenario names it as NULL.
+    """
+    latest = package.orderBy(F.col("period").desc()).limit(1)
+    # Scenarios are configuration, a handful of rows.
+    named = scenarios.agg(F.transform(F.array_sort(F.collect_list(F.struct("display_order", "scenario_name"))),
+                                      lambda s: s["scenario_name"]).alias("__scenarios"))
+    doc = (latest.join(F.broadcast(named), F.lit(True), "left")
+           .join(F.broadcast(gate.select("reconciliation_passed")), F.lit(True), "left"))
+    held = F.transform("evidence", lambda e: e["evidence_id"])
+
+    def present(ids: Column) -> Column:
+        return F.filter(ids, lambda i: F.array_contains(held, i))
+
+    def scenario(name: Column) -> Column:
+        def cited(fact: str) -> Column:
+            wanted = F.concat(F.lit("SCENARIO_"), F.upper(name), F.lit(f"_{fact}"))
+            return F.when(F.array_contains(held, wanted), wanted)
+
+        return F.struct(name.alias("scenario_name"), cited("REVENUE").alias("revenue_evidence_id"),
+                        cited("MARGIN").alias("margin_evidence_id"),
+                        cited("CONTRIBUTION").alias("contribution_evidence_id"))
+
+    return doc.select(
+        "period", F.lit(PACKAGE_VERSION).alias("package_version"), F.lit(GENERATED_FROM).alias("generated_from"),
+        present(F.array(*[F.lit(i) for i, *_ in KPI_FACTS])).alias("executive_kpis"),
+        *[present(F.array(*[F.lit(i) for i in ids])).alias(topic) for topic, ids in TOPICS.items()],
+        F.transform("__scenarios", scenario).alias("scenario_summary"), "evidence", "priority_issues", "entities",
+        "quality_passed", "reconciliation_passed", "failed_controls")
+
+
+def publish_document(document: DataFrame, path: str) -> DataFrame:
+    """Write the record as one JSON document under ``path`` and return what that holds.
+
+    Fails when there is no record, as without an executive month."""
+    document = materialize(document)
+    if document.isEmpty():
+        raise ValueError("no executive period: there is no evidence to publish")
+    document.coalesce(1).write.mode("error").json(path)
+    return document.sparkSession.read.schema(document.schema).json(path)
+
+
 SUMMARY_COLUMNS = ["section", "item_rank", "item", "metric", "value", "display_value", "unit", "period"]
 
 

@@ -7,10 +7,10 @@ optimizer folds them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import fixed, period_digits, whole_half_up
+from ledgerline.functions.text import fixed, period_digits, tenths_half_up, whole_half_up
 from ledgerline.operators.config import Thresholds
 
 ISSUE_COLUMNS = ["issue_id", "period", "issue_type", "entity_type", "entity_name", "metric", "actual_value",
@@ -48,7 +48,7 @@ def issues_margin(kpis: DataFrame, cfg: Thresholds) -> DataFrame:
     threshold = -cfg.margin_deterioration_bps
     bps = F.col("gross_margin_yoy_bps")
     hits = kpis.filter(bps < threshold)
-    note = F.concat(F.lit("Revenue YoY "), fixed(F.col("revenue_yoy_pct") * 100, 1), F.lit("%"))
+    note = F.concat(F.lit("Revenue YoY "), tenths_half_up(F.col("revenue_yoy_pct") * 100), F.lit("%"))
     return _issue(hits, F.concat(F.lit("ISS-MARGIN-"), period_digits("period")), MARGIN, "Company", _company(),
                   "Gross Margin YoY Change (bps)", bps, threshold, bps < 2 * threshold, note)
 
@@ -117,3 +117,29 @@ def issue_register(*rules: DataFrame) -> DataFrame:
     for df in rules[1:]:
         out = out.unionByName(df.select(*ISSUE_COLUMNS))
     return out
+
+
+def issue_episodes(scored: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Runs of an issue over successive periods, from scored issues.
+
+    Issues of one type and entity belong together.  Their periods follow each other
+    month by month, or year by year for the customer rule, which runs once a year.  A
+    run is open while it reaches the last executive month, or that month's year.
+    """
+    year, month = F.substring("period", 1, 4).cast("int"), F.substring("period", 6, 2).cast("int")
+    yearly = F.col("issue_type") == CUSTOMER
+    same = ["issue_type", "entity_id"]
+    # Within a run, the period's number and its rank rise together.
+    stepped = scored.withColumn("__step", F.when(yearly, year).otherwise(year * 12 + month))
+    runs = stepped.withColumn("__run", F.col("__step") - F.dense_rank().over(Window.partitionBy(*same).orderBy("__step")))
+    out = runs.groupBy(*same, "__run").agg(
+        F.min("period").alias("first_period"), F.max("period").alias("last_period"),
+        F.count(F.lit(1)).alias("issue_count"), F.count_if(F.col("severity") == "High").alias("high_count"),
+        F.max("priority_score").alias("peak_score"))
+    latest = kpis.agg(F.max("period").alias("__latest"))
+    reached = F.when(yearly, F.substring("last_period", 1, 4) == F.substring("__latest", 1, 4)).otherwise(
+        F.col("last_period") == F.col("__latest"))
+    # The right side is one row.
+    return out.join(F.broadcast(latest), F.lit(True), "left").select(
+        *same, "first_period", "last_period", "issue_count", "high_count", "peak_score",
+        F.coalesce(reached, F.lit(False)).alias("is_open"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.joins import Lookup
 from ledgerline.functions.materialize import materialize
-from ledgerline.operators import analyses, commentary, evidence, executive, issues, marts, measures, quality, star
+from ledgerline.operators import (analyses, commentary, evidence, executive, issues, marts, measures, quality, retention,
+                                  star)
 from ledgerline.operators.config import Thresholds
 from ledgerline.sources.tables import Sources, read_sources
 
@@ -339,6 +340,11 @@ class FinanceModel:
     def operational_drivers(self) -> DataFrame:
         return analyses.operational_drivers(self.customer_years)
 
+    def revenue_retention(self) -> DataFrame:
+        return retention.revenue_retention(self.actuals, self.customers.use("customer_key", "segment"),
+                                           self.products.use("product_key", "revenue_stream"),
+                                           self.dates.use("date_key", "period"))
+
     ANALYSES = ("pnl_trend", "actual_vs_forecast", "actual_vs_budget", "customer_revenue_growth",
                 "customer_profit_ranking", "customer_margin_trend", "product_revenue_mix", "regional_trend",
                 "forecast_error_trend", "coverage_trend", "opex_variance_ranking", "customer_pareto",
@@ -466,6 +472,9 @@ class FinanceModel:
     def score_issues(self) -> DataFrame:
         return evidence.score_issues(self.issue_register)
 
+    def issue_episodes(self) -> DataFrame:
+        return issues.issue_episodes(self.score_issues, self.executive_kpis)
+
     def priority_issues(self, limit: int = 12) -> DataFrame:
         if limit == 12:
             return self._priority_default
@@ -524,6 +533,9 @@ class FinanceModel:
     def _package_default(self) -> DataFrame:
         return materialize(self._package("West"))
 
+    def evidence_document(self, region: str = "West") -> DataFrame:
+        return evidence.evidence_document(self.evidence_package(region), self.scenario_analysis(), self.trust_gate)
+
     def management_summary(self) -> DataFrame:
         return evidence.management_summary(self.executive_kpis, self.monthly_pnl, self.customer_segments,
                                            self.regional_scorecard, self.opex_management, self.margin_bridge,
@@ -569,6 +581,10 @@ class FinanceModel:
         return commentary.resolve_commentary(self._valid_documents, self.commentary_verdicts(gate),
                                              self.evidence_package())
 
+    def released_commentary(self, gate: bool | None = None) -> DataFrame:
+        return commentary.released_commentary(self._valid_documents, self.commentary_verdicts(gate),
+                                              self.evidence_package())
+
     # Measures at any grain ------------------------------------------------
     @cached_property
     def star(self) -> DataFrame:

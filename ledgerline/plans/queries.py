@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import ledger
 from ledgerline.operators.commentary import write_commentary_audit
-from ledgerline.operators.evidence import write_latest_package
+from ledgerline.operators.evidence import publish_document, write_latest_package
 from ledgerline.plans import jobs
 from ledgerline.plans.model import FinanceModel
 from ledgerline.session import checkpoint_root
@@ -253,6 +253,10 @@ def evidence_package(spark: SparkSession, source_dir: str) -> DataFrame:
     write_latest_package(package, work_folder(spark, "evidence"))
     return package
 
+def publish_evidence_document(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest month's evidence, written as one JSON document and read back."""
+    return publish_document(_model(spark, source_dir).evidence_document(), work_folder(spark, "evidence-document"))
+
 def management_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).management_summary()
 
@@ -271,6 +275,13 @@ def commentary_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return _commentary_audit(spark, source_dir, "violations")
 
 
+def publish_commentary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Released commentary, written once all validations are done, and read back."""
+    released, folder = _model(spark, source_dir).released_commentary(), work_folder(spark, "commentary")
+    released.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def resolve_commentary(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).resolve_commentary()
 
@@ -286,6 +297,18 @@ def opportunity_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_customer_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).top_customer_share()
 
+def revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).revenue_retention()
+
+def issue_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _model(spark, source_dir).issue_episodes()
+
+def ledger_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger.ledger_restatements(read_table(spark, source_dir, "erp_transactions"))
+
+def monthly_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.monthly_close(read_sources(spark, source_dir, with_commentary=False), work_folder(spark, "close"))
+
 def build_star_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.build_star_model(spark, source_dir, work_folder(spark, "model"))
 

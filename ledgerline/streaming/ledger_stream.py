@@ -1,63 +1,30 @@
 """Monthly ledger totals maintained from a stream of extract rows.
 
-Each posting's current version is its row with the greatest ``extracted_at``.
-A stateful operator keyed by ``transaction_id`` keeps that version in the
-streaming state store and emits signed deltas: when a later version arrives it
-retracts the old contribution and adds the new one, also when the posting moves
-to another period or category.  Deltas go to a file sink, which together with
-the checkpoint is exactly-once, so a stopped query resumes without loss or
-double counting.  Rows are never dropped for arriving late: there is no
-watermark, because any version may still be superseded.
+The stream keeps every posting version once: its state holds the versions seen, so a
+repeated row or file adds nothing.  New versions go to a file sink, which together with
+the checkpoint is exactly-once, so a stopped query resumes without loss or double
+counting.  Totals come from the latest version of each posting, also when that moves it
+to another period or category.  There is no watermark, because a row may arrive however
+late.  All of it runs on built-in operators.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.sources.schemas import ERP_TRANSACTIONS
 
-DELTA_SCHEMA = ("period string, account_category string, amount decimal(18,2), amount_terms long, "
-                "postings long")
-STATE_SCHEMA = "extracted_at timestamp, period string, account_category string, amount decimal(18,2)"
-
-
-def _deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed contributions of one posting for the rows of this micro-batch."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["extracted_at"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(newest["extracted_at"]):
-        return
-    out = []
-    if old is not None:
-        amount = old[3]
-        out.append((old[1], old[2], None if amount is None else -amount, -1 if amount is not None else 0, -1))
-    amount = newest["amount"]
-    has_amount = amount is not None and not (isinstance(amount, float) and pd.isna(amount))
-    out.append((newest["period"], newest["account_category"], amount if has_amount else None,
-                1 if has_amount else 0, 1))
-    state.update((newest["extracted_at"], newest["period"], newest["account_category"],
-                  amount if has_amount else None))
-    yield pd.DataFrame(out, columns=["period", "account_category", "amount", "amount_terms", "postings"])
+VERSION_COLUMNS = ["transaction_id", "extracted_at", "period", "account_category", "amount"]
+VERSION_SCHEMA = "transaction_id string, extracted_at timestamp, period string, account_category string, amount decimal(18,2)"
 
 
-def posting_deltas(stream: DataFrame) -> DataFrame:
-    """The stateful delta stream of a stream of ledger rows."""
-    # Ship the state function by value, so Python workers need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    keyed = stream.select("transaction_id", "extracted_at", "period", "account_category", "amount")
-    return keyed.groupBy("transaction_id").applyInPandasWithState(
-        _deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def posting_versions(stream: DataFrame) -> DataFrame:
+    """Every posting version of a stream of ledger rows, once."""
+    return stream.select(*VERSION_COLUMNS).dropDuplicates(["transaction_id", "extracted_at"])
 
 
-def run_ledger_stream(spark: SparkSession, source_path: str, delta_path: str, checkpoint_path: str,
+def run_ledger_stream(spark: SparkSession, source_path: str, versions_path: str, checkpoint_path: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Process every extract file that has arrived under ``source_path`` and stop.
 
@@ -74,25 +41,22 @@ def run_ledger_stream(spark: SparkSession, source_path: str, delta_path: str, ch
         parent, name = path.rsplit("/", 1)
         reader = reader.option("basePath", parent).option("pathGlobFilter", name)
         path = parent
-    stream = reader.parquet(path)
-    query = (posting_deltas(stream).writeStream.format("parquet").option("path", delta_path)
+    query = (posting_versions(reader.parquet(path)).writeStream.format("parquet").option("path", versions_path)
              .option("checkpointLocation", checkpoint_path).outputMode("append")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def monthly_totals(deltas: DataFrame) -> DataFrame:
-    """Totals per (period, category) from the delta table; groups left empty disappear."""
-    out = deltas.groupBy("period", "account_category").agg(
-        F.sum("amount").alias("__amount"), F.sum("amount_terms").alias("__terms"), F.sum("postings").alias("postings"))
-    return (out.filter(F.col("postings") > 0)
-            .select("period", "account_category",
-                    F.when(F.col("__terms") > 0, F.col("__amount")).cast("decimal(28,2)").alias("amount"),
-                    F.col("postings").cast("long")))
+def monthly_totals(versions: DataFrame) -> DataFrame:
+    """Totals per (period, category) of the latest version of each posting; NULL amounts add nothing."""
+    latest = versions.groupBy("transaction_id").agg(
+        F.max(F.struct("extracted_at", "period", "account_category", "amount")).alias("v"))
+    return (latest.groupBy("v.period", "v.account_category")
+            .agg(F.sum("v.amount").cast("decimal(28,2)").alias("amount"), F.count(F.lit(1)).alias("postings")))
 
 
 def erp_stream_monthly_pnl(spark: SparkSession, source_path: str, work_dir: str) -> DataFrame:
     """Run the ledger stream over ``source_path`` with state under ``work_dir`` and return the totals."""
     root = work_dir.rstrip("/")
-    run_ledger_stream(spark, source_path, f"{root}/deltas", f"{root}/checkpoint")
-    return monthly_totals(spark.read.schema(DELTA_SCHEMA).parquet(f"{root}/deltas"))
+    run_ledger_stream(spark, source_path, f"{root}/versions", f"{root}/checkpoint")
+    return monthly_totals(spark.read.schema(VERSION_SCHEMA).parquet(f"{root}/versions"))
