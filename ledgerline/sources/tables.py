@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerline.sources.schemas import SOURCE_SCHEMAS
 
@@ -28,6 +30,14 @@ class Sources:
         """A copy with one table replaced, for what-if runs and fault injection."""
         return replace(self, **{name: df})
 
+    def blanks_as_null(self) -> "Sources":
+        """A copy in which an empty string is NULL, as in CSV extracts; text of blanks stays."""
+        def cleaned(df: DataFrame) -> DataFrame:
+            return df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType)
+                               else F.col(f.name) for f in df.schema])
+
+        return Sources(**{n: cleaned(getattr(self, n)) for n in self.names() if getattr(self, n) is not None})
+
     @property
     def spark(self) -> SparkSession:
         return self.erp_transactions.sparkSession
