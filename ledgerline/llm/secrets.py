@@ -1,10 +1,11 @@
 """Find credentials in texts, with a random forest that removes false positives.
 
-A candidate is a run of at least ``MIN_LENGTH`` characters as keys and tokens have
-them, with a digit.  Commit hashes, paths, dates and identifiers look alike, so a
-forest that was trained on labelled findings judges each by its length, the characters
-it is made of and how they follow each other, how much of it is ordinary words, where
-the text comes from and which words stand around it.
+A candidate is a run of at least ``MIN_LENGTH`` characters as keys and tokens have them,
+or a value of at least ``MIN_ASSIGNED`` characters of any kind that is assigned to a word
+such as password, token, key or secret; white space ends either.  Long words, commit hashes, paths, dates and
+identifiers look alike, so a forest that was trained on labelled findings judges each by
+its length, the characters it is made of and how they follow each other, how much of it
+is ordinary words, where the text comes from and which words stand around it.
 """
 
 from __future__ import annotations
@@ -20,10 +21,20 @@ from pyspark.sql import functions as F
 from ledgerline.functions.materialize import materialize
 
 MIN_LENGTH = 16
+MIN_ASSIGNED = 8
 _KEY = "A-Za-z0-9+/_-"
-_CANDIDATE = f"(?<![{_KEY}])(?=[A-Za-z+/_-]*[0-9])[{_KEY}]{{{MIN_LENGTH},}}+={{0,2}}"
+_BLANK = r"\x20\x09-\x0D"
+_RUN = f"(?<![{_KEY}])[{_KEY}]{{{MIN_LENGTH},}}+={{0,2}}"
+# What assigns a value.  The value may be in the next word, so it gets a mark before texts are split into words.
+_ASSIGNS = (rf"""((?i:pass|pwd|secret|token|key|credential)[\w.-]{{0,30}}+[\\"'`\])]{{0,4}}+[{_BLANK}]*+[:=]{{1,2}}+>?+[{_BLANK}]*+\\?+)"""
+            f"(?=[^{_BLANK}]{{{MIN_ASSIGNED}}})")
+_MARK = "\uFFFF"  # not a character, so texts don't hold it
+# A quoted value ends at its quote; any other before the next ";name=" and the punctuation that ends a sentence.
+_ENDS = {f"{_MARK}{q}": rf"\\?{q}" for q in "\"'`"} | {_MARK: rf"[&;,]\w{{1,30}}=|[,;.)]{{1,5}}(?:[{_BLANK}]|$)"}
+_VALUE = "|".join(f"(?<={begin})(?![\"'`])(?:(?!{end})[^{_BLANK}{_MARK}]){{{MIN_ASSIGNED},}}+" for begin, end in _ENDS.items())
+_CANDIDATE = f"{_VALUE}|{_RUN}"
 _NEIGHBOURS = 3
-_MEASURES = ["length", "distinct_share", "digit_share", "upper_share", "switches", "transition", "coverage",
+_MEASURES = ["length", "distinct_share", "digit_share", "upper_share", "mark_share", "switches", "transition", "coverage",
              "path_depth", "path_of_examples"]
 
 
@@ -53,8 +64,9 @@ def corpus_words(docs: DataFrame, min_count: int = 5, text_col: str = "text") ->
 
 def secret_candidates(rows: DataFrame, *keep: str) -> DataFrame:
     """``keep, at, candidate, around`` for each candidate in ``text``; ``at`` counts words from 0."""
-    words = F.explode(F.array(F.split("text", r"[\x20\x09-\x0D]+"))).alias("words")  # made once per row
-    found = (rows.filter(F.col("text").rlike(_CANDIDATE)).select(*keep, words)
+    marked = F.regexp_replace("text", _ASSIGNS, f"$1{_MARK}")
+    words = F.explode(F.array(F.split(marked, r"[\x20\x09-\x0D]+"))).alias("words")  # made once per row
+    found = (rows.filter(F.col("text").rlike(f"{_ASSIGNS}|{_RUN}")).select(*keep, words)
              .select(*keep, "words", F.posexplode("words").alias("at", "word")).filter(F.col("word").rlike(_CANDIDATE)))
     start = F.greatest(F.col("at") - _NEIGHBOURS, F.lit(0))
     near = F.slice("words", start + 1, F.lit(2 * _NEIGHBOURS + 1))
@@ -86,7 +98,8 @@ def _measured(candidates: DataFrame, corpus: CorpusWords) -> DataFrame:
             .withColumns({
                 "length": F.length("candidate").cast("double"),
                 "distinct_share": F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"),
-                "digit_share": _share("[0-9]"), "upper_share": _share("[A-Z]"), "switches": _share(switches),
+                "digit_share": _share("[0-9]"), "upper_share": _share("[A-Z]"),
+                "mark_share": _share("[^A-Za-z0-9]"), "switches": _share(switches),
                 "transition": F.coalesce("transition", F.lit(-9.0)),
                 "coverage": F.coalesce("covered", F.lit(0)) / F.length("candidate"),
                 "path_depth": F.regexp_count(path, F.lit("/")).cast("double"),
