@@ -48,9 +48,9 @@ class CorpusWords:
 
 
 def corpus_words(docs: DataFrame, min_count: int = 5, text_col: str = "text") -> CorpusWords:
-    """Count the words of 3 to 8 letters in all texts; those seen ``min_count`` times make the dictionary."""
+    """Count the words of 3 or more letters in all texts; those seen ``min_count`` times make the dictionary."""
     runs = F.split(F.lower(F.col(text_col).cast("string")), r"[^\p{L}]+")
-    counts = (docs.select(F.explode(runs).alias("word")).filter(F.length("word").between(3, 8))
+    counts = (docs.select(F.explode(runs).alias("word")).filter(F.length("word") >= 3)
               .groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= min_count))
     words = materialize(counts)
     places = F.explode(F.sequence(F.lit(1), F.length("word") - 1))
