@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it
 kept.  Its result is written as Parquet and read again, so a failed run can go on
 from the last finished stage.
+
+Stages decide on each row by itself: IDs may be NULL or repeated.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.materialize import materialize
 from ledgerline.llm.decontamination import contamination
 from ledgerline.llm.mixing import mix
 from ledgerline.llm.queries import read, toxicity_model, write_tokens
@@ -20,30 +23,45 @@ from ledgerline.llm.toxicity import score_toxicity
 from ledgerline.session import checkpoint_root
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ID is in ``ids(doc_id)``."""
-    return docs.join(ids.select(F.col("doc_id").alias("__kept")), docs["doc_id"] == F.col("__kept"), "left_semi")
+ROW = "__row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own for each row; written, so that every reader sees the same keys."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), compression="zstd")
+
+
+def _keep(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose row key is in the first column of ``rows``, without the key."""
+    kept = rows.select(F.col(rows.columns[0]).alias("__kept"))
+    return keyed.join(kept, keyed[ROW] == F.col("__kept"), "left_semi").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic."""
-    scores = score_toxicity(docs, toxicity_model(docs, read(spark, sf_dir, "labels")))
-    return _keep(docs, scores.filter("predicted = 0"))
+    keyed = _keyed(docs)
+    scores = score_toxicity(keyed, toxicity_model(docs, read(spark, sf_dir, "labels")), id_col=ROW)
+    return _keep(keyed, scores.filter("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest ID of each group of near-duplicates."""
-    return _keep(docs, near_duplicates(docs).filter("doc_id = component_id"))
+    """One document of each group of near-duplicates."""
+    keyed = _keyed(docs)
+    return _keep(keyed, near_duplicates(keyed, id_col=ROW).filter("doc_id = component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark text."""
-    return _keep(docs, contamination(docs, read(spark, sf_dir, "benchmark")).filter("not contaminated"))
+    keyed = _keyed(docs)
+    return _keep(keyed, contamination(keyed, read(spark, sf_dir, "benchmark"), id_col=ROW).filter("not contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources meet their target weights."""
-    return mix(docs)
+    """Documents repeated or left out so that sources meet their target weights.
+
+    The choice hashes the ID, or the text where there is none, so reruns agree."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return mix(docs.withColumn(ROW, key), id_col=ROW).drop(ROW)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
