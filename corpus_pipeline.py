@@ -45,9 +45,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One row of each group of near-duplicates: that with the smallest ID, NULL last."""
     keyed = _keyed(docs)
-    return _keep(keyed, near_duplicates(keyed, id_col=ROW).filter("doc_id = component_id"))
+    groups = near_duplicates(keyed, id_col=ROW).select(F.col("doc_id").alias("member"), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = (keyed.select("doc_id", ROW).join(groups, F.col(ROW) == F.col("member"))
+             .groupBy("component_id").agg(F.min(place).alias("first")))
+    return _keep(keyed, first.select(f"first.{ROW}"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,6 +36,14 @@ def test_toxic_rows_are_judged_by_themselves(spark, folder):
     assert [left[t] for t in calm] == [1, 1, 1, 2] and not any(left[t] for t in rude)
 
 
+def test_one_row_of_each_group_of_duplicates_stays(spark, folder):
+    rnd = random.Random(6)
+    a, b, c, d = (sentence(rnd, 60) for _ in range(4))
+    rows = [(7, a, "a"), (7, a, "a"), (3, a, "b"), (3, a, "b"), (None, a, "a"), (None, b, "a"), (None, b, "a"), (None, c, "a"), (3, d, "a")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), folder).collect()
+    assert sorted((r.text, r.doc_id, r.source) for r in left) == sorted([(a, 3, "b"), (b, None, "a"), (c, None, "a"), (d, 3, "a")])
+
+
 def test_contaminated_rows_are_judged_by_themselves(spark, folder):
     rnd = random.Random(7)
     clean, copied = [sentence(rnd, 60) for _ in range(2)], sentence(random.Random(1), 40, 9000)
