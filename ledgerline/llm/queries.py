@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bpe_codec import decode_ids, encode_texts
 from ledgerline.llm.decontamination import contamination
 from ledgerline.llm.mixing import mixing_plan
 from ledgerline.llm.simhash import near_duplicates
@@ -87,3 +88,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the component of near-duplicates it is in."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token IDs and of the text that they decode to."""
+    file = tokenizer_file("word_bpe_49k.json")
+    both = decode_ids(encode_texts(read(spark, folder, "documents"), file), file)
+    return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
