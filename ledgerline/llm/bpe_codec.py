@@ -167,12 +167,11 @@ class TextEncoder:
 
     def __init__(self, spec: str):
         parsed, self.tokenizer = json.loads(spec), Tokenizer.from_str(spec)
-        model = parsed["model"]
-        added = [t for t in parsed.get("added_tokens", []) if t["content"]]
-        plain = not any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] or re.search(r"\s", t["content"])
-                        for t in added)
-        if model["type"] != "BPE" or model.get("ignore_merges") or not plain or self._pieces(" a b ") != self._pieces("a") + self._pieces("b"):
-            raise ValueError("only BPE tokenizers that drop white space, with plain special tokens, are supported")
+        model, added = parsed["model"], parsed.get("added_tokens", [])
+        if model["type"] != "BPE" or model.get("ignore_merges") or self._pieces(" a b ") != self._pieces("a") + self._pieces("b"):
+            raise ValueError("only BPE tokenizers that drop white space are supported")
+        if any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] or re.search(r"\s", t["content"]) for t in added):
+            raise ValueError("only special tokens without white space or conditions are supported")
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.pieces = PieceEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self.simple = self._simple_letters()
@@ -223,6 +222,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     tokenizer file is read here, so only this process needs it.
     """
     spec = Path(tokenizer_file).read_text(encoding="utf-8")
+    TextEncoder(spec)  # refuses other kinds of tokenizers here, before any task starts
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(spec)
