@@ -341,6 +341,12 @@ def erp_stream_monthly_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger_stream.erp_stream_monthly_pnl(spark, path, work_folder(spark, "ledger-stream"))
 
 
+def monthly_pnl_stream_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same totals after the stream was stopped between extract files, with the rows that both runs read."""
+    return ledger_stream.stream_in_two_runs(spark, read_table(spark, source_dir, "erp_transactions"),
+                                            work_folder(spark, "ledger-stream-restart"))
+
+
 def _split_ledger(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """The clean ledger and the quarantine, as written."""
     src, folder = read_sources(spark, source_dir, with_commentary=False), work_folder(spark, "ledger-split")

@@ -3,11 +3,12 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerline.operators.ledger import ledger_restatements
 from ledgerline.sources.schemas import ERP_TRANSACTIONS
-from ledgerline.streaming.ledger_stream import erp_stream_monthly_pnl
+from ledgerline.streaming.ledger_stream import erp_stream_monthly_pnl, stream_in_two_runs
 
 
 def version(posting, extracted, period, category, amount):
@@ -43,3 +44,25 @@ def test_stream_goes_on_after_a_stop(spark, tmp_path, batches):
         totals = erp_stream_monthly_pnl(spark, f"{tmp_path}/extracts", f"{tmp_path}/work")
     assert sorted(tuple(r) for r in totals.collect()) == [
         ("2024-01", "COGS", D("-6.00"), 2), ("2024-01", "OpEx", D("-1.00"), 1), ("2024-02", "OpEx", D("-12.00"), 1)]
+
+
+def test_stream_reads_one_file_or_many(spark, tmp_path):
+    """A table as Spark writes it, in a folder that looks like a file's name, beside another table."""
+    rows = spark.createDataFrame(FIRST + LATER, ERP_TRANSACTIONS)
+    rows.repartition(3).write.parquet(f"{tmp_path}/many/erp_transactions.parquet")
+    rows.write.parquet(f"{tmp_path}/many/terp_transactions.parquet")
+    pq.write_table(rows.toArrow(), tmp_path / "erp_transactions.parquet")
+    got = [sorted(tuple(r) for r in erp_stream_monthly_pnl(spark, f"{tmp_path}/{path}", f"{tmp_path}/work{i}").collect())
+           for i, path in enumerate(["many/erp_transactions.parquet", "erp_transactions.parquet"])]
+    assert got[0] == got[1] == [("2024-01", "COGS", D("-6.00"), 2), ("2024-01", "OpEx", D("-1.00"), 1),
+                                ("2024-02", "OpEx", D("-12.00"), 1)]
+
+
+def test_restart_reads_new_files_only(spark, tmp_path):
+    moved = version("M", "2024-02-01 10:00:00", "2023-12", "Revenue", "3.00"), version("M", "2024-05-01 10:00:00", "2024-01", "OpEx", None)
+    extract = spark.createDataFrame([*FIRST, *LATER, *moved], ERP_TRANSACTIONS)
+    got = stream_in_two_runs(spark, extract, f"{tmp_path}/work").collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("2023-12", "Revenue", None, 0, 1), ("2024-01", "COGS", D("-6.00"), 2, 2),
+        ("2024-01", "OpEx", D("-1.00"), 2, 6), ("2024-02", "OpEx", D("-12.00"), 1, 1)]
+    assert stream_in_two_runs(spark, extract.limit(0), f"{tmp_path}/none").count() == 0
