@@ -26,7 +26,7 @@ _KEY = "A-Za-z0-9+/_-"
 _BLANK = r"\x20\x09-\x0D"
 _RUN = f"(?<![{_KEY}])[{_KEY}]{{{MIN_LENGTH},}}+={{0,2}}"
 # What assigns a value.  The value may be in the next word, so it gets a mark before texts are split into words.
-_ASSIGNS = (rf"""((?i:pass|pwd|secret|token|key|credential)[\w.-]{{0,30}}+[\\"'`\])]{{0,4}}+[{_BLANK}]*+[:=]{{1,2}}+>?+[{_BLANK}]*+\\?+)"""
+_ASSIGNS = (rf"""((?<![\w.-])(?=[\w.-]*(?i:pass|pwd|secret|token|key|credential))[\w.-]++[\\"'`\])]{{0,4}}+[{_BLANK}]*+[:=]{{1,2}}+>?+[{_BLANK}]*+\\?+)"""
             f"(?=[^{_BLANK}]{{{MIN_ASSIGNED}}})")
 _MARK = "\uFFFF"  # not a character, so texts don't hold it
 # A quoted value ends at its quote; any other before the next ";name=" and the punctuation that ends a sentence.
@@ -87,7 +87,7 @@ def _measured(candidates: DataFrame, corpus: CorpusWords) -> DataFrame:
     pairs = (rows.select("row", F.explode(F.transform(F.sequence(F.lit(1), F.length("candidate") - 1),
                                                       lambda i: F.substr(letters, i, F.lit(2)))).alias("p"))
              .join(corpus.pairs, F.col("p") == F.col("pair"), "left")
-             .groupBy(F.col("row").alias("r1")).agg(F.avg(F.coalesce("log_p", F.lit(-9.0))).alias("transition")))
+             .groupBy(F.col("row").alias("r1")).agg(F.round(F.avg(F.coalesce("log_p", F.lit(-9.0))), 6).alias("transition")))
     parts = F.split(F.lower(F.regexp_replace("candidate", "([a-z])([A-Z])", "$1 $2")), "[^a-z]+")
     covered = (rows.select("row", F.explode(parts).alias("part")).filter(F.length("part") >= 3)
                .join(corpus.words, F.col("part") == F.col("word"))
@@ -117,13 +117,15 @@ def train_secret_filter(findings: DataFrame, corpus: CorpusWords, max_rows: int
     """Fit the forest to ``findings(text, path, is_secret)``: snippets with a candidate and the verdict on it.
 
     Uses at most ``max_rows`` findings, picked by a hash of their text.  Findings with a
-    NULL text or verdict, or without a candidate, are left out."""
+    NULL text or verdict, or without a candidate, are left out.  The forest draws rows by their
+    place, so these few are put in one fixed order: however they were spread, it is the same forest."""
     labelled = findings.select(F.col("text").cast("string"), F.col("path").cast("string"), F.col("is_secret").cast("double").alias("label"))
     sample = labelled.dropna(subset=["text", "label"]).orderBy(F.xxhash64("text"), "text").limit(max_rows)
     rows = _features(_measured(secret_candidates(sample, "path", "label"), corpus))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=11, featureSubsetStrategy="onethird")
     # The copy leaves out the training summary, which can't be sent to tasks.
-    return forest.fit(materialize(rows.select("features", "label"))).copy()
+    order = ["candidate", "path", "label", "at", F.to_json("around")]
+    return forest.fit(materialize(rows.coalesce(1).sortWithinPartitions(*order).select("features", "label"))).copy()
 
 
 def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel, corpus: CorpusWords, id_col: str = "doc_id",

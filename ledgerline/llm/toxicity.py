@@ -189,6 +189,21 @@ def _node_counts(texts: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
+def _node_scores(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """``node, score`` of the nodes that the model needs.
+
+    A node's score depends on its own beginnings alone, so tasks score the nodes that start
+    alike, and those that add nothing never leave them."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here = {n: (t, c) for batch in batches for n, t, c in zip(*(column.to_pylist() for column in batch.columns))}
+        scores = _log_odds(here, toxic, clean)
+        yield pa.RecordBatch.from_arrays([pa.array(scores.keys(), pa.string()), pa.array(scores.values(), pa.float64())],
+                                         ["node", "score"])
+
+    return (counts.select("node", "toxic", "clean").repartition(F.substring("node", 1, PREFIXES[0]))
+            .mapInArrow(score, "node string, score double"))
+
+
 def _scored(texts: DataFrame, model: ToxicityModel) -> list[_Scored]:
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -207,7 +222,7 @@ def _scored(texts: DataFrame, model: ToxicityModel) -> list[_Scored]:
     return [_Scored(r.toxic, r.words, list(r.segments), np.array(r.levels)) for r in rows.collect()]
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, min_texts: int = 4,
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, min_texts: int = 3,
                    id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from the texts that ``labels(doc_id, toxic)`` marks 1 or 0; NULL labels are left out.
 
@@ -227,10 +242,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, min
                         .select("text", "toxic", F.pmod(F.xxhash64("text"), F.lit(4)).alias("part")))
     fit = texts.filter("part > 0").dropDuplicates(["text"])
     kinds = {r.toxic: r["count"] for r in fit.groupBy("toxic").count().collect()}
-    found = _node_counts(fit).filter(F.col("toxic") + F.col("clean") >= min_texts).toArrow()
-    counts = dict(zip(found["node"].to_pylist(), zip(found["toxic"].to_pylist(), found["clean"].to_pylist())))
-    del found
-    model = ToxicityModel(_log_odds(counts, kinds.get(True, 0), kinds.get(False, 0)))
+    counts = _node_counts(fit).filter(F.col("toxic") + F.col("clean") >= min_texts)
+    found = _node_scores(counts, kinds.get(True, 0), kinds.get(False, 0)).toArrow()
+    model = ToxicityModel(dict(zip(found["node"].to_pylist(), found["score"].to_pylist())))
     _calibrate(model, _scored(texts.filter("part = 0"), model), sizes.get(True, 0) / max(sizes.get(False, 0), 1))
     return model
 
