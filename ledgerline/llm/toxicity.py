@@ -29,8 +29,9 @@ from ledgerline.llm.batches import small_batches
 _WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = range(3, 11)
 END = "$"
-PRIOR = 3.0  # how many texts the prior counts for
-CHARGE = 1.2
+# Both were compared by accuracy and log loss on labelled texts that the model had not learned from.
+PRIOR = 10.0  # how many texts a word's beginning counts for
+CHARGE = 1.6  # what each word costs a passage
 
 
 def _nodes(word: str) -> list[str]:
@@ -69,6 +70,7 @@ class ToxicityModel:
     """Word scores and the calibration; ``rate`` and ``scale`` belong to the extreme-value distribution."""
 
     log_odds: dict[str, float]
+    charge: float = CHARGE
     rate: float = 1.0
     scale: float = 1.0
     slope: float = 1.0
@@ -79,7 +81,7 @@ class ToxicityModel:
         return self.__dict__ | {"_seen": {}}
 
     def _score(self, word: str) -> float:
-        value = next((v for n in reversed(_nodes(word)) if (v := self.log_odds.get(n)) is not None), 0.0) - CHARGE
+        value = next((v for n in reversed(_nodes(word)) if (v := self.log_odds.get(n)) is not None), 0.0) - self.charge
         if len(self._seen) > 300_000:
             self._seen.clear()
         if len(word) <= 64:
@@ -113,7 +115,7 @@ class ToxicityModel:
         return [(b, e, v) for b, e, s in maximal_segments(scores) if (v := self.rate * s - chance) > level]
 
 
-def _log_odds(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> dict[str, float]:
+def _log_odds(counts: dict[str, tuple[int, int]], toxic: int, clean: int, prior: float) -> dict[str, float]:
     """Smoothed log-odds of each node; those that add nothing to their beginning's are left out.
 
     Clean texts are weighted to count as much as the toxic ones in total."""
@@ -124,7 +126,7 @@ def _log_odds(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> dic
         stem = node[:-1][: PREFIXES[-1]]
         while stem and stem not in share:
             stem = stem[:-1]
-        share[node] = p = (t + PRIOR * share[stem]) / (t + c * weight + PRIOR)
+        share[node] = p = (t + prior * share[stem]) / (t + c * weight + prior)
         value = float(np.clip(np.log((p + 1e-9) / (1 - p + 1e-9)), -8, 8))
         kept[node] = kept[stem]
         if abs(value - kept[stem]) > 0.1:
@@ -189,14 +191,14 @@ def _node_counts(texts: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def _node_scores(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
+def _node_scores(counts: DataFrame, toxic: int, clean: int, prior: float) -> DataFrame:
     """``node, score`` of the nodes that the model needs.
 
     A node's score depends on its own beginnings alone, so tasks score the nodes that start
     alike, and those that add nothing never leave them."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here = {n: (t, c) for batch in batches for n, t, c in zip(*(column.to_pylist() for column in batch.columns))}
-        scores = _log_odds(here, toxic, clean)
+        scores = _log_odds(here, toxic, clean, prior)
         yield pa.RecordBatch.from_arrays([pa.array(scores.keys(), pa.string()), pa.array(scores.values(), pa.float64())],
                                          ["node", "score"])
 
@@ -223,13 +225,14 @@ def _scored(texts: DataFrame, model: ToxicityModel) -> list[_Scored]:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, min_texts: int = 3,
-                   id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+                   charge: float = CHARGE, prior: float = PRIOR, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from the texts that ``labels(doc_id, toxic)`` marks 1 or 0; NULL labels are left out.
 
     Uses at most ``max_rows`` labelled texts of each kind, picked by a hash of their ID;
     that bounds the model and the time to fit it.  Three quarters give the word counts,
     with equal texts counted once and words of fewer than ``min_texts`` texts left out;
-    the rest calibrates.  Without texts of both kinds every score is 0 (or 1, if all are toxic).
+    the rest calibrates.  ``charge`` is what each word costs a passage, ``prior`` how many texts a
+    word's beginning counts for.  Without texts of both kinds every score is 0 (or 1, if all are toxic).
     """
     marked = labels.select(F.col(id_col).cast("long").alias("k"), (F.col("toxic") == 1).alias("toxic")).dropna()
     sizes = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
@@ -243,8 +246,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, min
     fit = texts.filter("part > 0").dropDuplicates(["text"])
     kinds = {r.toxic: r["count"] for r in fit.groupBy("toxic").count().collect()}
     counts = _node_counts(fit).filter(F.col("toxic") + F.col("clean") >= min_texts)
-    found = _node_scores(counts, kinds.get(True, 0), kinds.get(False, 0)).toArrow()
-    model = ToxicityModel(dict(zip(found["node"].to_pylist(), found["score"].to_pylist())))
+    found = _node_scores(counts, kinds.get(True, 0), kinds.get(False, 0), prior).toArrow()
+    model = ToxicityModel(dict(zip(found["node"].to_pylist(), found["score"].to_pylist())), charge)
     _calibrate(model, _scored(texts.filter("part = 0"), model), sizes.get(True, 0) / max(sizes.get(False, 0), 1))
     return model
 
