@@ -1,16 +1,21 @@
 """Data-quality controls.
 
-A control is a row ``(check_name, failure_count)`` where 0 passes.  Controls
-over the same table are computed by one aggregate and unpivoted, so each table
-is scanned once per control family.  A comparison with NULL never fails.
+A control is a row ``(check_name, failure_count)`` where 0 passes.  Controls that
+only count rows of a table are rules; ``measure`` computes all rules of a table by one
+aggregate, so that a report scans each table once for them.  A comparison with NULL
+never fails.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOLERANCE = 0.01
+RULES_VERSION = "1"  # raise it when a control changes, so that stored verdicts are made anew
 
 
 def controls(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
@@ -37,15 +42,26 @@ def _rows() -> Column:
     return F.count(F.lit(1))
 
 
-def check_row_counts(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+@dataclass(frozen=True)
+class Rule:
+    """A control's share of failures in one table; shares from several tables add up, and their sign doesn't count."""
+
+    table: str
+    check_name: str
+    failures: Column
+
+
+def measure(table: Callable[[str], DataFrame], rules: list[Rule]) -> DataFrame:
+    """One control row per rule name; ``table`` gives the DataFrame of a name, which is scanned once."""
+    parts = [controls(table(name), {r.check_name: r.failures for r in rules if r.table == name})
+             for name in dict.fromkeys(r.table for r in rules)]
+    return union_all(parts).groupBy("check_name").agg(F.abs(F.sum("failure_count")).alias("failure_count"))
+
+
+def row_count_rules(pairs: dict[str, tuple[str, str]]) -> list[Rule]:
     """|rows(source) - rows(fact)| for each named (source, fact) pair."""
-    frames = []
-    for name, (source, fact) in pairs.items():
-        s = source.agg(_rows().alias("n")).withColumn("side", F.lit(1))
-        f = fact.agg(_rows().alias("n")).withColumn("side", F.lit(-1))
-        frames.append(s.unionByName(f).agg(F.abs(F.sum(F.col("n") * F.col("side"))).alias("failure_count"))
-                      .select(F.lit(name).alias("check_name"), F.col("failure_count").cast("long")))
-    return union_all(frames)
+    return [rule for name, (source, fact) in pairs.items()
+            for rule in (Rule(source, name, _rows()), Rule(fact, name, -_rows()))]
 
 
 def check_unique_keys(tables: list[tuple[DataFrame, dict[str, str]]]) -> DataFrame:
@@ -65,8 +81,8 @@ def check_grain(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     return union_all(frames)
 
 
-def check_required(actuals: DataFrame, plan: DataFrame, opportunities: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Fact rows missing a mandatory key or amount."""
+def required_rules(actuals: str, plan: str, opportunities: str, kpis: str) -> list[Rule]:
+    """Fact rows missing a mandatory key or amount, by the facts' names."""
     def any_null(*cols: str) -> Column:
         cond = F.lit(False)
         for c in cols:
@@ -74,19 +90,15 @@ def check_required(actuals: DataFrame, plan: DataFrame, opportunities: DataFrame
         return cond
 
     rt = F.col("record_type")
-    return union_all([
-        controls(actuals, {"actual_required_dimensions":
-                           _count(any_null("date_key", "account_key", "department_key", "amount"))}),
-        controls(plan, {"plan_required_dimensions":
-                        _count(any_null("date_key", "account_key", "department_key", "plan_amount"))}),
-        controls(opportunities, {"pipeline_required_dimensions":
-                                 _count(any_null("created_date_key", "expected_close_date_key", "customer_key",
-                                                 "product_key"))}),
-        controls(kpis, {"operational_required_dimensions":
-                        _count(F.col("date_key").isNull()
-                               | ((rt == "Customer") & F.col("customer_key").isNull())
-                               | ((rt == "Department") & F.col("department_key").isNull()))}),
-    ])
+    return [
+        Rule(actuals, "actual_required_dimensions", _count(any_null("date_key", "account_key", "department_key", "amount"))),
+        Rule(plan, "plan_required_dimensions", _count(any_null("date_key", "account_key", "department_key", "plan_amount"))),
+        Rule(opportunities, "pipeline_required_dimensions",
+             _count(any_null("created_date_key", "expected_close_date_key", "customer_key", "product_key"))),
+        Rule(kpis, "operational_required_dimensions",
+             _count(F.col("date_key").isNull() | ((rt == "Customer") & F.col("customer_key").isNull())
+                    | ((rt == "Department") & F.col("department_key").isNull()))),
+    ]
 
 
 def missing_references(child: DataFrame, parent: DataFrame, child_keys: list[Column], parent_keys: list[str],
@@ -103,27 +115,23 @@ def missing_references(child: DataFrame, parent: DataFrame, child_keys: list[Col
                                                                           "failure_count")
 
 
-def check_domains(plan: DataFrame, opportunities: DataFrame, kpis: DataFrame, concentration: DataFrame,
-                  accuracy: DataFrame) -> DataFrame:
-    """Values outside their allowed domain."""
+def domain_rules(plan: str, opportunities: str, kpis: str, concentration: str, accuracy: str) -> list[Rule]:
+    """Values outside their allowed domain, by the tables' names."""
     t1, t5, t10, hhi = (F.col(c) for c in ("top_1_revenue_pct", "top_5_revenue_pct", "top_10_revenue_pct", "hhi"))
     acc = F.col("forecast_accuracy_pct")
-    measures = ["active_users", "support_tickets", "implementation_hours", "usage_metric", "headcount"]
     negative = F.lit(False)
-    for m in measures:
+    for m in ("active_users", "support_tickets", "implementation_hours", "usage_metric", "headcount"):
         negative = negative | F.coalesce(F.col(m) < 0, F.lit(False))
-    return union_all([
-        controls(plan, {"plan_versions_valid": _count(~F.col("scenario_version").isin("Budget", "Forecast"))}),
-        controls(opportunities, {"pipeline_probability_valid":
-                                 _count((F.col("probability") < 0) | (F.col("probability") > 1)
-                                        | (F.col("pipeline_amount") < 0))}),
-        controls(kpis, {"operational_kpis_nonnegative": _count(negative)}),
-        controls(concentration, {"concentration_metrics_valid":
-                                 _count((t1 < 0) | (t1 > t5) | (t5 > t10) | (t10 > 1) | (hhi < 0) | (hhi > 10000))}),
-        controls(accuracy, {"forecast_accuracy_metrics_valid":
-                            _count((acc < 0) | (acc > 1) | (F.col("absolute_forecast_error") < 0)
-                                   | (F.col("absolute_forecast_error_pct") < 0))}),
-    ])
+    return [
+        Rule(plan, "plan_versions_valid", _count(~F.col("scenario_version").isin("Budget", "Forecast"))),
+        Rule(opportunities, "pipeline_probability_valid",
+             _count((F.col("probability") < 0) | (F.col("probability") > 1) | (F.col("pipeline_amount") < 0))),
+        Rule(kpis, "operational_kpis_nonnegative", _count(negative)),
+        Rule(concentration, "concentration_metrics_valid",
+             _count((t1 < 0) | (t1 > t5) | (t5 > t10) | (t10 > 1) | (hhi < 0) | (hhi > 10000))),
+        Rule(accuracy, "forecast_accuracy_metrics_valid",
+             _count((acc < 0) | (acc > 1) | (F.col("absolute_forecast_error") < 0) | (F.col("absolute_forecast_error_pct") < 0))),
+    ]
 
 
 def _differs(a: Column, b: Column) -> Column:
@@ -154,22 +162,22 @@ def check_totals(reconciliation: DataFrame, kpis: DataFrame, pnl: DataFrame, seg
     ])
 
 
-def check_formulas(kpis: DataFrame, stages: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Recompute margin, coverage and scenario arithmetic from their parts."""
-    margin = F.col("gross_profit").cast("double") / F.col("revenue").cast("double")
-    cover = F.col("regional_weighted_pipeline").cast("double") / F.col("revenue_requirement").cast("double")
-    kpis = kpis.withColumn("__m", F.when(F.col("revenue") != 0, margin))
-    stages = stages.withColumn("__c", F.when(F.col("revenue_requirement") != 0, cover))
+def formula_rules(kpis: str, stages: str, scenarios: str) -> list[Rule]:
+    """Recompute margin, coverage and scenario arithmetic from their parts, by the tables' names."""
+    def ratio(a: str, b: str) -> Column:
+        return F.when(F.col(b) != 0, F.col(a).cast("double") / F.col(b).cast("double"))
+
     gp = F.col("scenario_revenue") * F.col("scenario_gross_margin_pct")
     oc = F.col("scenario_gross_profit") + F.col("scenario_operating_expense")
-    return union_all([
-        controls(kpis, {"executive_kpi_gross_margin_valid": _count(F.abs(F.col("gross_margin_pct") - F.col("__m")) > 1e-6)}),
-        controls(stages, {"pipeline_coverage_calculation_valid":
-                          _count(F.abs(F.col("weighted_pipeline_coverage") - F.col("__c")) > 1e-6)}),
-        controls(scenarios, {"scenario_calculations_valid":
-                             _count((F.abs(F.col("scenario_gross_profit") - gp) > TOLERANCE)
-                                    | (F.abs(F.col("scenario_operating_contribution") - oc) > TOLERANCE))}),
-    ])
+    return [
+        Rule(kpis, "executive_kpi_gross_margin_valid",
+             _count(F.abs(F.col("gross_margin_pct") - ratio("gross_profit", "revenue")) > 1e-6)),
+        Rule(stages, "pipeline_coverage_calculation_valid",
+             _count(F.abs(F.col("weighted_pipeline_coverage") - ratio("regional_weighted_pipeline", "revenue_requirement")) > 1e-6)),
+        Rule(scenarios, "scenario_calculations_valid",
+             _count((F.abs(F.col("scenario_gross_profit") - gp) > TOLERANCE)
+                    | (F.abs(F.col("scenario_operating_contribution") - oc) > TOLERANCE))),
+    ]
 
 
 def check_expectations(opex: DataFrame, scenarios: DataFrame, marts: list[DataFrame],

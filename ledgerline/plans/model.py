@@ -21,6 +21,8 @@ from ledgerline.sources.tables import Sources, read_sources
 class FinanceModel:
     """Star schema, marts, executive marts and issues over one load of the sources."""
 
+    gate_store: str | None = None  # only for models that are built from whole extracts
+
     def __init__(self, sources: Sources, thresholds: Thresholds | None = None,
                  start_period: str | None = None, end_period: str | None = None):
         self.sources = sources
@@ -80,6 +82,15 @@ class FinanceModel:
         root = version_path.rstrip("/")
         return cls.from_tables({t: spark.read.parquet(f"{root}/{t}") for t in cls.MODEL_TABLES}, sources)
 
+    _given_marts: dict[str, DataFrame] = {}
+
+    def with_marts(self, given: dict[str, DataFrame]) -> "FinanceModel":
+        """A model over the same extracts whose named marts are read instead of computed."""
+        model = FinanceModel(self.sources, self._thresholds, self.start_period, self.end_period)
+        model._given_marts = given
+        model.__dict__.update({name: df for name, df in given.items() if name != "scenario_analysis"})
+        return model
+
     @property
     def spark(self) -> SparkSession:
         if self.sources is not None:
@@ -264,6 +275,8 @@ class FinanceModel:
                                             self.opportunity_coverage))
 
     def scenario_analysis(self, baseline_year: int | None = None) -> DataFrame:
+        if baseline_year is None and "scenario_analysis" in self._given_marts:
+            return self._given_marts["scenario_analysis"]
         return executive.scenario_analysis(self.monthly_pnl, self.sources.scenario_assumptions, baseline_year)
 
     # Issues ---------------------------------------------------------------
@@ -367,15 +380,37 @@ class FinanceModel:
             written["fact_plan_for_marts"] = materialize(self.fact_plan_for_marts)
             written["_facts_written"] = True
 
-    def check_row_counts(self) -> DataFrame:
-        src = self.sources
-        return quality.check_row_counts({
-            "actual_source_fact_row_count": (src.erp_transactions, self.fact_actuals),
-            "plan_source_fact_row_count": (src.epm_plan, self.fact_plan_for_marts),
-            "pipeline_source_fact_row_count": (src.sales_pipeline, self.fact_opportunities),
-            "operational_source_fact_row_count": (src.operational_kpis, self.fact_operational_kpi_for_marts),
+    def layer(self, name: str) -> DataFrame:
+        """A layer of the model by its name."""
+        found = getattr(self, name)
+        return found() if callable(found) else found
+
+    def _table(self, name: str) -> DataFrame:
+        """An extract or a layer of the model by its name."""
+        return getattr(self.sources, name) if name in self.sources.names() else self.layer(name)
+
+    def _row_count_rules(self) -> list[quality.Rule]:
+        return quality.row_count_rules({
+            "actual_source_fact_row_count": ("erp_transactions", "fact_actuals"),
+            "plan_source_fact_row_count": ("epm_plan", "fact_plan_for_marts"),
+            "pipeline_source_fact_row_count": ("sales_pipeline", "fact_opportunities"),
+            "operational_source_fact_row_count": ("operational_kpis", "fact_operational_kpi_for_marts"),
         })
 
+    def _required_rules(self) -> list[quality.Rule]:
+        return quality.required_rules("fact_actuals", "fact_plan_for_marts", "fact_opportunities",
+                                      "fact_operational_kpi_for_marts")
+
+    def _domain_rules(self) -> list[quality.Rule]:
+        return quality.domain_rules("fact_plan_for_marts", "fact_opportunities", "fact_operational_kpi_for_marts",
+                                    "customer_concentration", "forecast_accuracy")
+
+    def _formula_rules(self) -> list[quality.Rule]:
+        return quality.formula_rules("executive_kpis", "opportunity_stage_analysis", "scenario_analysis")
+
+    def check_row_counts(self) -> DataFrame:
+        return quality.measure(self._table, self._row_count_rules())
+
     def check_unique_keys(self) -> DataFrame:
         return quality.check_unique_keys([
             (self.fact_actuals, {"actual_transaction_pk_unique": "transaction_id"}),
@@ -400,8 +435,7 @@ class FinanceModel:
         })
 
     def check_required(self) -> DataFrame:
-        return quality.check_required(self.fact_actuals, self.fact_plan_for_marts, self.fact_opportunities,
-                                      self.fact_operational_kpi_for_marts)
+        return quality.measure(self._table, self._required_rules())
 
     def check_references(self) -> DataFrame:
         from pyspark.sql import functions as F
@@ -436,17 +470,14 @@ class FinanceModel:
         return quality.union_all(frames)
 
     def check_domains(self) -> DataFrame:
-        return quality.check_domains(self.fact_plan_for_marts, self.fact_opportunities,
-                                     self.fact_operational_kpi_for_marts, self.customer_concentration,
-                                     self.forecast_accuracy)
+        return quality.measure(self._table, self._domain_rules())
 
     def check_totals(self) -> DataFrame:
         return quality.check_totals(self.reconciliation, self.executive_kpis, self.monthly_pnl,
                                     self.customer_segments, self.regional_scorecard)
 
     def check_formulas(self) -> DataFrame:
-        return quality.check_formulas(self.executive_kpis, self.opportunity_stage_analysis,
-                                      self.scenario_analysis())
+        return quality.measure(self._table, self._formula_rules())
 
     def check_expectations(self, department: str = "Engineering 0001", account: str = "Cloud Hosting") -> DataFrame:
         marts_ = [self.executive_kpis, self.customer_segments, self.customer_concentration, self.margin_bridge,
@@ -458,13 +489,17 @@ class FinanceModel:
     @cached_property
     def quality_report(self) -> DataFrame:
         self._write_facts()
+        rules = [*self._row_count_rules(), *self._required_rules(), *self._domain_rules(), *self._formula_rules()]
         return materialize(quality.quality_report([
-            self.check_row_counts(), self.check_unique_keys(), self.check_grain(), self.check_required(),
-            self.check_references(), self.check_domains(), self.check_totals(), self.check_formulas(),
-            self.check_expectations()]))
+            quality.measure(self._table, rules), self.check_unique_keys(), self.check_grain(), self.check_references(),
+            self.check_totals(), self.check_expectations()]))
 
     @cached_property
     def trust_gate(self) -> DataFrame:
+        """The gate's one row: as stored for these extracts if ``gate_store`` names a folder, else computed."""
+        if self.gate_store:
+            from ledgerline.plans.store import stored_gate
+            return stored_gate(self, self.gate_store)
         return quality.trust_gate(self.quality_report, self.reconciliation)
 
     # Prioritisation and evidence ------------------------------------------
@@ -512,12 +547,12 @@ class FinanceModel:
     def scenario_evidence(self) -> DataFrame:
         return self._scenario_evidence.select(*evidence.EVIDENCE_COLUMNS)
 
-    def _all_evidence(self, region: str = "West") -> DataFrame:
+    def all_evidence(self, region: str = "West") -> DataFrame:
         return (self.kpi_evidence().unionByName(self.issue_evidence())
                 .unionByName(self.spotlight_evidence(region)).unionByName(self.scenario_evidence()))
 
     def entity_catalog(self, region: str = "West") -> DataFrame:
-        return evidence.entity_catalog(self._all_evidence(region), self.priority_issues())
+        return evidence.entity_catalog(self.all_evidence(region), self.priority_issues())
 
     def evidence_package(self, region: str = "West") -> DataFrame:
         if region == "West":

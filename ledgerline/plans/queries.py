@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import ledger
 from ledgerline.operators.commentary import write_commentary_audit
 from ledgerline.operators.evidence import publish_document, write_latest_package
-from ledgerline.plans import jobs
+from ledgerline.plans import jobs, store
 from ledgerline.plans.model import FinanceModel
-from ledgerline.session import work_folder
+from ledgerline.session import checkpoint_root, work_folder
 from ledgerline.sources.manifest import source_manifest as _manifest
 from ledgerline.sources.tables import read_sources, read_table
 from ledgerline.streaming import ledger_stream
 
 
 def _model(spark: SparkSession, source_dir: str) -> FinanceModel:
-    return FinanceModel.from_dir(spark, source_dir)
+    """A model that reads the verdict on its extracts from the shared checkpoint folder, if there is one."""
+    model, root = FinanceModel.from_dir(spark, source_dir), checkpoint_root(spark)
+    model.gate_store = f"{root.rstrip('/')}/ledgerline-gates" if root else None
+    return model
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,7 +124,11 @@ def issue_register(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).issue_register
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).quality_report
+    """All controls, run anew; the verdict is stored for later evidence and commentary on the same extracts."""
+    model = _model(spark, source_dir)
+    if model.gate_store:
+        store.store_gate(model, model.gate_store)
+    return model.quality_report
 
 def trust_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).trust_gate
@@ -293,6 +300,17 @@ def ledger_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_close(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.monthly_close(read_sources(spark, source_dir, with_commentary=False), work_folder(spark, "close"))
 
+def successive_closes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three attempts to publish into one model store, one of them on uncleaned extracts."""
+    sources = read_sources(spark, source_dir, with_commentary=False)
+    return jobs.successive_closes(sources, sources.blanks_as_null(), work_folder(spark, "closes"))
+
+
+def stored_model_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether a whole and an incomplete stored model may serve as a source of evidence."""
+    return store.check_stored_models(_model(spark, source_dir), work_folder(spark, "stored-models"))
+
+
 def build_star_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.build_star_model(spark, source_dir, work_folder(spark, "model"))
 

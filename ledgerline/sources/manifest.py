@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +50,16 @@ def source_manifest(sources: Sources) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def content_digest(sources: Sources, *settings: str) -> str:
+    """One digest of all extracts and catalogues a model is built from, and of further settings.
+
+    Commentary is left out: it is judged by the model, not part of it."""
+    rows = [manifest_row(getattr(sources, name), name, F.lit(None).cast("string"))
+            for name in sources.names() if name != "commentary_docs"]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    parts = sorted(f"{r.source_name}={r.digest}" for r in out.collect())
+    return hashlib.sha256("\n".join([*parts, *settings]).encode()).hexdigest()
