@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.token_files import token_file_index, write_token_files
 from ledgerline.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from ledgerline.llm.vector_search import top_k
-from ledgerline.session import checkpoint_root
+from ledgerline.session import work_folder
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -59,7 +58,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_tokens(docs: DataFrame) -> DataFrame:
     """Write token files under the session's shared folder and return their index as read back."""
-    folder = f"{checkpoint_root(docs.sparkSession).rstrip('/')}/token-files/{uuid.uuid4().hex}"
+    folder = work_folder(docs.sparkSession, "token-files")
     write_token_files(docs, tokenizer_file(), folder)
     return token_file_index(docs.sparkSession, folder)
 
