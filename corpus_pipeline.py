@@ -9,8 +9,6 @@ Stages decide on each row by itself: IDs may be NULL or repeated.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from ledgerline.llm.mixing import mix
 from ledgerline.llm.queries import read, toxicity_model, write_tokens
 from ledgerline.llm.simhash import near_duplicates
 from ledgerline.llm.toxicity import score_toxicity
-from ledgerline.session import checkpoint_root
+from ledgerline.session import work_folder
 
 
 ROW = "__row"
@@ -84,7 +82,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
-    root = f"{checkpoint_root(spark).rstrip('/')}/corpus-pipeline/{uuid.uuid4().hex}"
+    root = work_folder(spark, "corpus-pipeline")
     docs = read(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{root}/{number}")
