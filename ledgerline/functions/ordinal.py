@@ -4,7 +4,7 @@ A window with no partition, or partitioned by a handful of values such as the
 year, sends every row through one task.  These helpers split the rows into
 ordered ranges instead, number, rank or sum them inside each range, and add
 the totals of the ranges before it, which come from a table with one row per
-range.  Positions use Spark's range partitioning; ranks and running sums use
+range.  Positions and running sums use Spark's range partitioning; ranks use
 approximate quantiles as range bounds, so they add no eager sampling job.
 """
 
@@ -110,26 +110,30 @@ def with_dense_rank(df: DataFrame, group: Sequence[str], value: str, name: str,
     return _join_null_safe(df, ranked, [*group, value])
 
 
+def _in_ranges(df: DataFrame, order: list[Column], buckets: int | None) -> DataFrame:
+    """Tag rows with ``__bucket``: which range of ``order`` they are in.  The cut comes from a sample, so it is made once."""
+    return materialize(df.repartitionByRange(_partitions(df, buckets), *order).withColumn("__bucket", F.spark_partition_id()))
+
+
 def with_running_sum(df: DataFrame, group: Sequence[str], value: str, tiebreak: Sequence[str], name: str,
                      buckets: int | None = None) -> DataFrame:
     """Add ``name``: the group's sum of ``value`` over rows ordered by ``value`` descending, then
     ``tiebreak`` ascending, up to and including this row.
 
-    Rows are split into value ranges per group; each range is summed in its own
-    task and the totals of the larger-valued ranges are added.  A NULL value
-    counts as 0 and sorts last.
+    Rows are split into ranges over group, value and ``tiebreak`` together, so that a
+    value which most rows share is split as well.  Each range is summed in its own task,
+    and the totals of the group's earlier ranges are added.  A NULL value counts as 0
+    and sorts last.
     """
     v = F.col(value)
     amount = F.coalesce(v, F.lit(0))
-    tagged = _bucketed(df, group, -v, _partitions(df, buckets))
-    inside = (Window.partitionBy(*group, "__bucket")
-              .orderBy(v.desc_nulls_last(), *[F.col(t).asc() for t in tiebreak])
-              .rowsBetween(Window.unboundedPreceding, 0))
-    summed = tagged.withColumn("__inside", F.sum(amount).over(inside))
-    offsets = _bucket_offsets(tagged, group, F.sum(amount), "__off")
+    within = [v.desc_nulls_last(), *[F.col(t).asc() for t in tiebreak]]
+    ranged = _in_ranges(df, [*[F.col(g).asc() for g in group], *within], buckets)
+    inside = Window.partitionBy(*group, "__bucket").orderBy(*within).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn("__inside", F.sum(amount).over(inside))
+    offsets = _bucket_offsets(ranged, group, F.sum(amount), "__off")
     summed = _join_null_safe(summed, offsets, [*group, "__bucket"])
-    return (summed.withColumn(name, F.col("__inside") + F.col("__off"))
-            .drop("__key", "__bucket", "__inside", "__off"))
+    return summed.withColumn(name, F.col("__inside") + F.col("__off")).drop("__bucket", "__inside", "__off")
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

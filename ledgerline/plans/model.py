@@ -15,6 +15,7 @@ from ledgerline.functions.materialize import materialize
 from ledgerline.operators import (analyses, commentary, evidence, executive, issues, marts, measures, quality, retention,
                                   star)
 from ledgerline.operators.config import Thresholds
+from ledgerline.plans.aggregates import StoredAggregates
 from ledgerline.sources.tables import Sources, read_sources
 
 
@@ -646,15 +647,25 @@ class FinanceModel:
         return (self.fact_opportunities.join(dates, key).join(customers, "customer_key")
                 .join(products, "product_key"))
 
+    aggregates: StoredAggregates | None = None  # answers measures where one of them covers the question
+
+    def _measured(self, by: list[str], where, *also: str) -> DataFrame:
+        """The smallest stored rows that answer for ``by`` and ``where``: an aggregate, or else the finance grain."""
+        level = self.aggregates.covering([*by, *also], where) if self.aggregates else None
+        return self.aggregates.levels[level] if level else self.star
+
     def financial_measures(self, by: list[str] | None = None, where=None) -> DataFrame:
-        return measures.financial_measures(self.star, by or ["year", "region"], where)
+        by = by or ["year", "region"]
+        return measures.financial_measures(self._measured(by, where), by, where)
 
     def prior_year_measures(self, by: list[str] | None = None, where=None) -> DataFrame:
-        return measures.prior_year_measures(self.star, by or ["period", "region"], where)
+        by = by or ["period", "region"]
+        return measures.prior_year_measures(self._measured(by, where), by, where)
 
     def opportunity_measures(self, by: list[str] | None = None, where=None, date_role: str = "close") -> DataFrame:
-        return measures.opportunity_measures(self.opportunity_star(date_role), self.star, by or ["period", "region"],
-                                             where)
+        by = by or ["period", "region"]
+        return measures.opportunity_measures(self.opportunity_star(date_role), self._measured(by, where), by, where)
 
     def top_customer_share(self, by: list[str] | None = None, where=None, n: int = 10) -> DataFrame:
-        return measures.top_customer_share(self.star, by or ["year"], where, n)
+        by = by or ["year"]
+        return measures.top_customer_share(self._measured(by, where, "customer_id"), by, where, n)

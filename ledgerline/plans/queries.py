@@ -11,13 +11,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import ledger
 from ledgerline.operators.commentary import write_commentary_audit
 from ledgerline.operators.evidence import publish_document, write_latest_package
 from ledgerline.plans import jobs, store
+from ledgerline.plans.aggregates import StoredAggregates, store_aggregates
 from ledgerline.plans.model import FinanceModel
 from ledgerline.session import checkpoint_root, work_folder
+from ledgerline.sources.manifest import digest_tree
 from ledgerline.sources.manifest import source_manifest as _manifest
 from ledgerline.sources.tables import read_sources, read_table
 from ledgerline.streaming import ledger_stream
@@ -288,6 +291,13 @@ def opportunity_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_customer_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).top_customer_share()
 
+def measures_from_aggregates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Financial measures by year and region, answered from aggregates that are stored first."""
+    model, root = _model(spark, source_dir), work_folder(spark, "aggregates")
+    store_aggregates(model.star, root)
+    model.aggregates = StoredAggregates(spark, root)
+    return model.financial_measures()
+
 def revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).revenue_retention()
 
@@ -341,6 +351,16 @@ def source_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return _manifest(read_sources(spark, source_dir, with_commentary=False))
 
 
+def ledger_digest_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of the ledger, its months and ranges of posting IDs, to find where two loads differ."""
+    return digest_tree(read_table(spark, source_dir, "erp_transactions"), F.col("period"), "transaction_id")
+
+
+def republished_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which months are written when the last day's extracts arrive after a first publication."""
+    return jobs.republish_postings(read_sources(spark, source_dir, with_commentary=False), work_folder(spark, "postings"))
+
+
 def erp_upsert_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the extract into a current-ledger table and return the table."""
     table = work_folder(spark, "current-ledger")

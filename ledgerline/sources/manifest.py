@@ -17,21 +17,62 @@ def _row_hash(df: DataFrame, seed: str) -> Column:
     return F.xxhash64(F.lit(seed), *[x for c in df.columns for x in (F.col(c).isNull(), F.col(c))])
 
 
+def _digest_sums(df: DataFrame) -> list[Column]:
+    """Aggregates that a digest is made of: a row count and the exact sums of two independent row hashes."""
+    return [F.count(F.lit(1)).alias("row_count"), F.sum(_row_hash(df, "a").cast("decimal(38,0)")).alias("__h1"),
+            F.sum(_row_hash(df, "b").cast("decimal(38,0)")).alias("__h2")]
+
+
+def _digest() -> Column:
+    return F.sha2(F.concat_ws(":", F.col("row_count").cast("string"), F.coalesce(F.col("__h1").cast("string"), F.lit("")),
+                              F.coalesce(F.col("__h2").cast("string"), F.lit(""))), 256)
+
+
 def manifest_row(df: DataFrame, name: str, period: Column) -> DataFrame:
     """Row count, month range and digest of one extract.
 
-    The digest sums two independent row hashes as exact decimals, so it does not
-    depend on row order or partitioning, and a changed, added, removed or
+    The digest does not depend on row order or partitioning, and a changed, added, removed or
     repeated row changes it.
     """
-    h1 = _row_hash(df, "a").cast("decimal(38,0)")
-    h2 = _row_hash(df, "b").cast("decimal(38,0)")
-    out = df.agg(F.count(F.lit(1)).alias("row_count"), F.min(period).alias("period_min"),
-                 F.max(period).alias("period_max"), F.sum(h1).alias("__h1"), F.sum(h2).alias("__h2"))
-    digest = F.sha2(F.concat_ws(":", F.col("row_count").cast("string"), F.coalesce(F.col("__h1").cast("string"), F.lit("")),
-                                F.coalesce(F.col("__h2").cast("string"), F.lit(""))), 256)
+    out = df.agg(*_digest_sums(df), F.min(period).alias("period_min"), F.max(period).alias("period_max"))
     return out.select(F.lit(name).alias("source_name"), F.col("row_count").cast("long"), "period_min", "period_max",
-                      digest.alias("digest"))
+                      _digest().alias("digest"))
+
+
+def part_digests(df: DataFrame, by: list[str]) -> DataFrame:
+    """``by, row_count, digest``: a digest of the rows of each part of a table."""
+    return df.groupBy(*by).agg(*_digest_sums(df)).select(*by, "row_count", _digest().alias("digest"))
+
+
+def digest_tree(df: DataFrame, period: Column, key: str, ranges: int = 64) -> DataFrame:
+    """Digests of a whole table, of each period, and of each period's ``ranges`` ranges of hashed keys.
+
+    Returns ``depth`` (0 the table, 1 a period, 2 a range), ``period, key_range, row_count, digest``.
+    Rows are read once: the digests above a range are made from its sums.  A NULL period or key
+    has a part of its own."""
+    place = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(F.lit("range"), key), F.lit(ranges)).cast("int"))
+    leaves = (df.groupBy(period.alias("period"), place.alias("key_range")).agg(*_digest_sums(df)))
+    sums = [F.sum(c).cast(t).alias(c) for c, t in (("row_count", "long"), ("__h1", "decimal(38,0)"), ("__h2", "decimal(38,0)"))]
+    depth = F.lit(2) - F.grouping("period") - F.grouping("key_range")
+    return (leaves.rollup("period", "key_range").agg(depth.cast("int").alias("depth"), *sums)
+            .select("depth", "period", "key_range", "row_count", _digest().alias("digest")))
+
+
+def changed_ranges(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``period, key_range, old_rows, new_rows``: where two loads differ, from their digest trees.
+
+    Ranges are compared only in periods whose own digests differ.  A range that one load lacks has 0 rows there."""
+    def at(depth: int, by: list[str]) -> DataFrame:
+        sides = [t.filter(F.col("depth") == depth).select(*by, "digest", F.col("row_count").alias("n"), F.lit(i).alias("side"))
+                 for i, t in enumerate((old, new))]
+        rows = [F.coalesce(F.sum(F.when(F.col("side") == i, F.col("n"))), F.lit(0)).alias(name)
+                for i, name in enumerate(("old_rows", "new_rows"))]
+        digests = [F.max(F.when(F.col("side") == i, F.col("digest"))) for i in (0, 1)]
+        return (sides[0].unionByName(sides[1]).groupBy(*by).agg(*rows, (~digests[0].eqNullSafe(digests[1])).alias("differs"))
+                .filter("differs").drop("differs"))
+
+    periods = at(1, ["period"]).select(F.col("period").alias("__p"))
+    return at(2, ["period", "key_range"]).join(periods, F.col("period").eqNullSafe(F.col("__p")), "left_semi")
 
 
 def source_manifest(sources: Sources) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.ordinal import with_dense_rank, with_ordinal, with_running_sum
+from ledgerline.functions.ordinal import _in_ranges, with_dense_rank, with_ordinal, with_running_sum
 
 
 def sample(spark, n=400):
@@ -51,3 +51,12 @@ def test_running_sum_matches_window(spark):
     assert got.keys() == want.keys()
     for k in got:
         assert abs(got[k] - want[k]) < 1e-6
+
+
+def test_running_sum_splits_equal_values(spark):
+    df = spark.range(4000).select(F.lit(2024).alias("year"), F.format_string("C%05d", "id").alias("customer_id"),
+                                  F.lit(5).alias("revenue"))
+    summed = with_running_sum(df, ["year"], "revenue", ["customer_id"], "run", buckets=8)
+    assert summed.filter("run != 5 * (cast(substr(customer_id, 2) as int) + 1)").count() == 0
+    ranges = _in_ranges(df, [F.col("year"), F.col("revenue").desc(), F.col("customer_id")], 8).groupBy("__bucket").count().collect()
+    assert len(ranges) == 8 and max(r["count"] for r in ranges) < 1000
