@@ -2,7 +2,8 @@
 
 A benchmark item is cut into windows of ``WINDOW`` words, and a window is a set of
 shingles.  For a document to contain a window, it must hold every shingle of it, so
-it is enough to look for the one that is rarest in the documents.  Where that
+it is enough to look for the one that is rarest in the documents.  A first pass counts
+the shingles; a second joins only the rarest one of each window.  Where that
 occurs, its place in the window says where the window would start and end.  The
 words in between are then compared.
 """
@@ -18,8 +19,10 @@ from ledgerline.functions.materialize import materialize
 
 WINDOW = 13
 SHINGLE = 3
-# Benchmark windows that are sent to every task at once: some 100 bytes each.
+STRETCH = 64
+# What is sent to every task at once: so many different windows, with so many characters.
 WINDOWS_AT_ONCE = 200_000
+CHARACTERS_AT_ONCE = 32_000_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -70,42 +73,58 @@ def _places(windows: DataFrame, lengths: list[int]) -> DataFrame:
     return out
 
 
+def _rarest(rows: DataFrame, places: DataFrame, lengths: list[int]) -> DataFrame:
+    """``window, length, k, place``: the shingle ``k`` of each window that is rarest in the documents.
+
+    A window with a shingle that no document holds is left out."""
+    known = F.broadcast(places.select(F.col("shingle").alias("k")).distinct())
+    hashes = F.concat(*[F.transform("words", _shingles(n)) for n in lengths])
+    seen = rows.select(F.explode(hashes).alias("shingle")).join(known, F.col("shingle") == F.col("k")).groupBy("k").count()
+    return (places.join(seen, F.col("shingle") == F.col("k"), "left")
+            .groupBy("window", "length")
+            .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "shingle", "place")).alias("r"))
+            .filter("r.n > 0").select("window", "length", F.col("r.shingle").alias("k"), F.col("r.place").alias("place")))
+
+
+def _stretches(rows: DataFrame) -> DataFrame:
+    """``doc_id, n_words, start, first, words``: texts in stretches of ``STRETCH`` words from ``start`` on.
+
+    ``words`` begins earlier, at ``first``, and ends later, so that it holds every window that has a
+    shingle in the stretch.  Later steps copy a row per shingle, which so costs the same in any text."""
+    around = WINDOW - 1
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(STRETCH))
+
+    def stretch(start: Column) -> Column:
+        first = F.greatest(start - around, F.lit(0))
+        return F.struct(start.alias("start"), first.alias("first"),
+                        F.slice("words", first + 1, F.lit(STRETCH + 2 * around)).alias("words"))
+
+    return (rows.select("doc_id", F.size("words").alias("n_words"), F.explode(F.transform(starts, stretch)).alias("s"))
+            .select("doc_id", "n_words", "s.*"))
+
+
 def _occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``doc_id, n_words, item_id, begin, length``: where the windows occur; a document without any has one row of NULLs."""
+    """``doc_id, n_words, item_id, begin, length``: where the windows occur, and one row of NULLs for each document."""
     lengths = [r[0] for r in windows.select("shingle_words").distinct().orderBy("shingle_words").collect()]
-    places = materialize(_places(windows, lengths)) if lengths else None
     rows = _computed(docs, _words(F.col("text")), "doc_id")
-    # One more entry, which is always found, reports the document itself.
-    hashes = [F.transform("words", _shingles(n)) for n in lengths]
-    entries = F.concat(*hashes, F.array(F.lit(None).cast("long")))
-    entry = F.posexplode(entries).alias("at", "shingle")
-    if places is None:
-        return rows.select("doc_id", F.size("words").alias("n_words"), *[
-            F.lit(None).cast(t).alias(c) for c, t in (("item_id", "string"), ("begin", "int"), ("length", "int"))])
-    known = F.broadcast(places.select(F.col("shingle").alias("k")).distinct().withColumn("known", F.lit(True)))
-    size, at = F.size("words"), F.pmod(F.col("at"), F.greatest(F.size("words"), F.lit(1)))
-    context = F.greatest(at - (WINDOW - 1), F.lit(0))
-    hits = materialize(
-        rows.select("doc_id", "words", entry).join(known, F.col("shingle") == F.col("k"), "left")
-        .filter("known or shingle is null")
-        .select("doc_id", size.alias("n_words"), "shingle", at.alias("at"), context.alias("context"),
-                F.when(F.col("shingle").isNotNull(), F.slice("words", context + 1, F.lit(2 * WINDOW - 1))).alias("near")))
-    seen = hits.filter("shingle is not null").groupBy(F.col("shingle").alias("k")).agg(F.count("*").alias("n"))
-    rarest = (places.join(seen, F.col("shingle") == F.col("k"), "left")
-              .groupBy("window", "length")
-              .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "place")).alias("r"))
-              .filter("r.n > 0").select("window", "length", F.col("r.shingle").alias("k"), F.col("r.place").alias("place")))
-    prefix = F.broadcast(materialize(rarest))
-    begin = F.col("at") - F.col("place")
+    own = [F.lit(None).cast(t).alias(c) for c, t in (("item_id", "string"), ("begin", "int"), ("length", "int"))]
+    if not lengths:
+        return rows.select("doc_id", F.size("words").alias("n_words"), *own)
+    prefix = F.broadcast(materialize(_rarest(rows, materialize(_places(windows, lengths)), lengths)))
+    skipped = F.col("start") - F.col("first")
+    hashes = [F.slice(F.transform("words", _shingles(n)), skipped + 1, F.lit(STRETCH)) for n in lengths]
+    # One more entry in a text's first stretch reports the document itself.
+    document = F.when(F.col("start") == 0, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<long>"))
+    in_stretch = F.greatest(F.least(F.size("words") - skipped, F.lit(STRETCH)), F.lit(1))
+    begin = F.col("start") + F.pmod(F.col("at"), in_stretch) - F.col("place")
     fits = (begin >= 0) & (begin + F.col("length") <= F.col("n_words"))
-    same = F.slice("near", F.greatest(begin - F.col("context"), F.lit(0)) + 1, F.col("length")) == F.col("window")
-    found = (hits.join(prefix, (F.col("shingle") == F.col("k")) & fits & same)
+    same = F.slice("words", F.greatest(begin - F.col("first"), F.lit(0)) + 1, F.col("length")) == F.col("window")
+    found = (_stretches(rows).select("*", F.posexplode(F.concat(*hashes, document)).alias("at", "shingle"))
+             .join(prefix, F.col("shingle") == F.col("k"), "left")
+             .filter(F.col("shingle").isNull() | (F.col("k").isNotNull() & fits & same))
              .select("doc_id", "n_words", "window", begin.alias("begin"), "length"))
-    items = F.broadcast(windows.select(F.col("window").alias("w"), "item_id"))
-    found = found.join(items, F.col("window") == F.col("w")).select("doc_id", "n_words", "item_id", "begin", "length")
-    own = hits.filter("shingle is null").select("doc_id", "n_words", F.lit(None).cast("string").alias("item_id"),
-                                                F.lit(None).cast("int").alias("begin"), F.lit(None).cast("int").alias("length"))
-    return own.unionByName(found)
+    items = windows.select(F.col("window").alias("w"), "item_id")
+    return found.join(items, F.col("window") == F.col("w"), "left").select("doc_id", "n_words", "item_id", "begin", "length")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, least_one_in: int = 20, id_col: str = "doc_id",
@@ -114,14 +133,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, least_one_in: int = 20,
 
     ``benchmark`` has ``item_id`` and ``text``.  A document word is hit if it lies in an
     occurrence of a window; a document is contaminated if it has hits and they are at
-    least one in ``least_one_in`` of its words.  A large benchmark is searched in blocks of at
-    most ``WINDOWS_AT_ONCE`` windows, each in one pass over the documents.  A NULL text
+    least one in ``least_one_in`` of its words.  A large benchmark is searched in blocks of about
+    ``WINDOWS_AT_ONCE`` windows, each in two passes over the documents.  A NULL text
     has no words.  Documents need distinct IDs; rows of one ID are judged together.
     Returns ``doc_id, n_words, n_hit, items, contaminated``; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     windows = materialize(_windows(benchmark))
-    blocks = max(1, -(-windows.count() // WINDOWS_AT_ONCE))
+    size = (windows.select("window").distinct()
+            .agg(F.count("*"), F.coalesce(F.sum(F.length(F.concat_ws(" ", "window"))), F.lit(0))).first())
+    blocks = max(1, -(-size[0] // WINDOWS_AT_ONCE), -(-size[1] // CHARACTERS_AT_ONCE))
     found = None
     for block in range(blocks):
         part = windows.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)

@@ -77,3 +77,13 @@ def test_contamination_without_a_benchmark_or_documents(spark):
     assert (row.n_words, row.n_hit, row["items"], row.contaminated) == (2, 0, [], False)
     some = spark.createDataFrame([("a", "some text")], "item_id string, text string")
     assert contamination(documents(spark, []), some).count() == 0
+
+
+def test_contamination_of_a_very_long_text(spark):
+    """Passages at both ends and across the stretches that a text is searched in."""
+    rnd = random.Random(10)
+    passage = sentence(rnd, 13)
+    for before in (0, 1, 51, 52, 63, 64, 65, 100_000):
+        text = " ".join(["x"] * before + [passage] + ["y"] * 70)
+        row = contamination(documents(spark, [(1, text, None)]), spark.createDataFrame([("a", passage)], "item_id string, text string")).first()
+        assert (row.n_words, row.n_hit, row["items"]) == (before + 83, 13, ["a"])
