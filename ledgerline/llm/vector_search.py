@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.materialize import materialize
+
 CELLS = 64
-QUERIES_AT_ONCE = 32_768  # a block of queries is sent to every task, so its size is fixed
+QUERY_BYTES = 16 * 2**20  # a block of queries is sent to every task, so its size is fixed
 _TILE = 1024
 
 
@@ -97,8 +99,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
     non-finite component, and rows without an ID, take no part.  Returns ``query_id,
     rank, vec_id, score``; a query has fewer than ``k`` rows if there are no more.
 
-    Queries go to the tasks in blocks of fixed size, one pass over the vectors per
-    block.  Every task returns at most ``k`` rows a query.
+    Queries go to the tasks in blocks of about ``QUERY_BYTES``, one pass over the vectors per
+    block.  Blocks are searched one after the other, so only one is held at a time.  Every
+    task returns at most ``k`` rows a query.
     """
     rows = (vectors.select(F.col(id_col).cast("long").alias("vec_id"), _scaled(vector_col, scale).alias("x"),
                            F.coalesce(is_query, F.lit(False)).alias("asks"))
@@ -108,7 +111,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
     found = None
     for dims, count in groups:
         same = rows.filter(F.col("dims") == dims)
-        blocks = -(-count // QUERIES_AT_ONCE)
+        blocks = -(-count * dims * 8 // QUERY_BYTES)
         for block in range(blocks):
             part = same.filter("asks").filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)
             hits = _block_hits(same, part.select("vec_id", "x").dropDuplicates(["vec_id"]).toArrow(), k)
@@ -142,4 +145,6 @@ def _block_hits(rows: DataFrame, asked: pa.Table, k: int) -> DataFrame:
                 [pa.array(query_ids[lo:hi][query]), pa.array(b.vec_id[query, place]),
                  pa.array(b.score[query, place].astype(np.int64))], ["query_id", "vec_id", "score"])
 
-    return rows.select("vec_id", "x").mapInArrow(search, "query_id long, vec_id long, score long")
+    hits = materialize(rows.select("vec_id", "x").mapInArrow(search, "query_id long, vec_id long, score long"))
+    shared.unpersist()
+    return hits

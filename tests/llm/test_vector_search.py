@@ -1,6 +1,9 @@
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerline.llm import vector_search
 from ledgerline.llm.vector_search import top_k
 
 SCHEMA = "vec_id long, embedding array<float>, x string, asks string, dims string"
@@ -31,3 +34,11 @@ def test_fewer_rows_than_asked_for_and_none(spark):
     assert [tuple(r) for r in top_k(two, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 64 * 32)]
     assert top_k(two, F.col("vec_id") == 5).count() == 0
     assert top_k(two.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_of_queries_give_the_same_matches(spark, monkeypatch):
+    rnd = random.Random(5)
+    rows = spark.createDataFrame([(i, [rnd.uniform(-1, 1) for _ in range(4)]) for i in range(200)], "vec_id long, embedding array<double>")
+    whole = top_k(rows, F.col("vec_id") % 5 == 0, k=3).collect()
+    monkeypatch.setattr(vector_search, "QUERY_BYTES", 15 * 4 * 8)  # three blocks for 40 queries
+    assert sorted(top_k(rows, F.col("vec_id") % 5 == 0, k=3).collect()) == sorted(whole) and len(whole) == 120
