@@ -27,6 +27,13 @@ def test_digest_ignores_order_and_sees_changes(spark):
     assert manifest_row(swapped, "erp", F.col("period")).collect()[0].digest != base.digest
 
 
+def test_digest_adds_hashes_as_integers(spark):
+    erp = fixture_sources(spark).erp_transactions
+    plan = manifest_row(erp, "erp", F.col("period"))._jdf.queryExecution().executedPlan().toString()
+    per_row = [line for line in plan.splitlines() if "functions=[partial_count(1)" in line]
+    assert per_row and not any("decimal" in line or "SortAggregate" in line for line in per_row)
+
+
 def test_digest_sees_microseconds_but_no_time_zone(spark):
     erp = fixture_sources(spark).erp_transactions
     later = erp.withColumn("extracted_at", F.col("extracted_at") + F.expr("interval 1 microsecond"))
