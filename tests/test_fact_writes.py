@@ -4,6 +4,7 @@ import re
 
 from fixture_model import fixture_sources
 from ledgerline.operators import marts
+from ledgerline.plans import model as plans
 from ledgerline.plans.model import FinanceModel
 
 
@@ -11,6 +12,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_published_facts_are_not_written_again(spark, tmp_path, monkeypatch):
+    built = FinanceModel(fixture_sources(spark))
+    for name, df in built.model_tables().items():
+        df.write.parquet(f"{tmp_path}/{name}")
+    published = FinanceModel.from_version(spark, str(tmp_path), built.sources)
+    written = []
+    monkeypatch.setattr(plans, "materialize", lambda df, *_: written.append(df) or df)
+    published._write_facts()
+    assert not written
+    assert published.actuals.count() == 9 and published.fact_plan_for_marts.count() == 3
+
+
 def test_finance_grain_is_shuffled_by_keys_alone(spark):
     m = FinanceModel(fixture_sources(spark))
     fm = marts.finance_monthly_enriched(m.actuals, m.fact_plan_for_marts, m.dim_date, m.dim_account, m.dim_department,
