@@ -60,3 +60,9 @@ def test_running_sum_splits_equal_values(spark):
     assert summed.filter("run != 5 * (cast(substr(customer_id, 2) as int) + 1)").count() == 0
     ranges = _in_ranges(df, [F.col("year"), F.col("revenue").desc(), F.col("customer_id")], 8).groupBy("__bucket").count().collect()
     assert len(ranges) == 8 and max(r["count"] for r in ranges) < 1000
+
+
+def test_ordinal_returns_only_wanted_columns(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 2), ("c", 3)], "name string, n int")
+    got = with_ordinal(df, ["name"], "k", partitions=2, keep=["n"])
+    assert got.columns == ["n", "k"] and sorted(map(tuple, got.collect())) == [(1, 2), (2, 1), (3, 3)]
