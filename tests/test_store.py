@@ -63,3 +63,10 @@ def test_failed_attempt_leaves_the_earlier_version(spark, tmp_path, monkeypatch)
     got = {(r.attempt, r.published, r.readable_attempt, r.row_count) for r in jobs.successive_closes(sources, sources, str(tmp_path)).collect()}
     assert got == {(1, True, 1, 1), (2, False, 1, 1), (3, True, 3, 2)}
     assert seen == [10, 10]  # all were extracted before February 2026 began
+
+
+def test_extracts_are_read_once_for_their_digest(spark, tmp_path, monkeypatch):
+    found, digest = [], store.content_digest
+    monkeypatch.setattr(store, "content_digest", lambda *a: found.append(digest(*a)) or found[-1])
+    assert store.stored_gate(judged(spark, fixture_sources(spark), passed=True), str(tmp_path)).first().passed
+    assert len(found) == 1
