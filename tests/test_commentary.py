@@ -116,3 +116,9 @@ def test_text_around_the_object_is_no_json_document(spark, package):
 def test_insight_id_has_no_line_end(spark, package):
     _, rules = audit(spark, package, [doc(top_insights=[insight(insight_id="AI-001\n")])])
     assert rules == {0: {"bad_pattern"}}
+
+
+def test_checks_of_small_documents_are_spread_over_tasks(spark):
+    docs = spark.createDataFrame([(i, "2025-01", doc()) for i in range(60)], "doc_id long, period string, payload string")
+    tasks = C.distinct_documents(docs).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 1
