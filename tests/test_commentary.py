@@ -122,3 +122,9 @@ def test_checks_of_small_documents_are_spread_over_tasks(spark):
     docs = spark.createDataFrame([(i, "2025-01", doc()) for i in range(60)], "doc_id long, period string, payload string")
     tasks = C.distinct_documents(docs).select(F.spark_partition_id().alias("task")).distinct().count()
     assert tasks > 1
+
+
+def test_field_names_of_an_object_are_read_once(spark):
+    docs = spark.createDataFrame([(1, "2025-01", doc())], "doc_id long, period string, payload string")
+    plan = C.validate_contract(docs)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("json_object_keys") == 2  # the document's and an insight's
